@@ -12,7 +12,11 @@ def calendar_date_prefix(created_at: Column) -> Column:
     The UTC offset is ignored on purpose: '2024-07-31T23:30:00-02:00' is 31 July.
     Null when the text is not a valid yyyy-mm-dd date (epoch digits, 30 February...).
     """
-    text = F.substring_index(created_at, "T", 1)
+    return iso_day(F.substring_index(created_at, "T", 1))
+
+
+def iso_day(text: Column) -> Column:
+    """A yyyy-mm-dd text as a date; anything else (including empty text) gives null."""
     return F.when(text.rlike(_ISO_DAY), F.try_to_date(text, "yyyy-MM-dd"))
 
 

@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlens import schemas
+from marketlens.functions.dates import iso_day
 from marketlens.operators.taxonomy import json_objects
 
 SEARCH_KEY = ["date", "area_id", "category_id"]
@@ -32,7 +33,7 @@ def raw_categories(snapshots: DataFrame) -> DataFrame:
     node's JSON text in document order.
     """
     key_name = F.element_at(F.split("object_key", "/"), -1)
-    day = F.to_date(F.nullif(F.regexp_extract(key_name, _DAY_IN_KEY, 1), F.lit("")))
+    day = iso_day(F.regexp_extract(key_name, _DAY_IN_KEY, 1))
     doc = F.from_json("body", schemas.CATEGORY_DOCUMENT)
     return (json_objects(snapshots)
             .select(day.alias("date"), "landed_at", "object_key", "body")
@@ -112,7 +113,7 @@ def envelope_documents(envelopes: DataFrame) -> DataFrame:
     body = F.try_parse_json("body")
     leaf = F.regexp_extract(F.element_at(F.split("object_key", "/"), -1), r"^(-?[0-9]+)\.json$", 1)
     return envelopes.select(
-        F.to_date(F.try_variant_get(body, "$.date", "string")).alias("date"),
+        iso_day(F.try_variant_get(body, "$.date", "string")).alias("date"),
         "area_id",
         F.nullif(leaf, F.lit("")).cast("long").alias("category_id"),
         "object_key",

@@ -123,8 +123,8 @@ def category_drilldown(gold: DataFrame, parent: str = DEFAULT_PARENT, leaf: str
     rows = category_rows(gold, parent, leaf)
     if weighted:
         priced = F.col("price_mean").isNotNull()
-        price = (F.sum(F.when(priced, F.col("price_mean") * F.col("product_id")))
-                 / F.sum(F.when(priced, F.col("product_id"))))
+        weighted_sum = F.sum((F.col("price_mean") * F.col("product_id")).try_cast("decimal(38,18)"))
+        price = weighted_sum.cast("double") / F.sum(F.when(priced, F.col("product_id")))
     else:
         price = mean_of_means(F.col("price_mean"))
     return rows.groupBy("date").agg(F.sum("product_id").alias("product_count"),

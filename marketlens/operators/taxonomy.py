@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlens import schemas
+from marketlens.functions.dates import iso_day
 from marketlens.functions.taxonomy import hierarchy_depth, hierarchy_level, search_path
 
 # Path root of every nested leaf; a childless root uses its own vertical_id.
@@ -50,7 +51,7 @@ def snapshot_roots(snapshots: DataFrame) -> DataFrame:
     return (json_objects(snapshots)
             .select(doc.alias("doc"))
             .select(F.explode("doc.categories").alias("root_text"),
-                    F.to_date("doc.date").alias("doc_date"))
+                    iso_day(F.col("doc.date")).alias("doc_date"))
             .groupBy("root_text")
             .agg(F.max("doc_date").alias("doc_date")))
 

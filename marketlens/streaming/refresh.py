@@ -26,6 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens import schemas
+from marketlens.functions.dates import iso_day
 from marketlens.operators import enrich, listings, marts, taxonomy
 from marketlens.sources.lake import read_layer, write_day_partitions, write_table_overwrite
 
@@ -33,7 +34,7 @@ log = logging.getLogger(__name__)
 
 def _envelope_day() -> Column:
     """The listing day of an envelope: the 'date' written in its body."""
-    return F.to_date(F.try_variant_get(F.try_parse_json("body"), "$.date", "string"))
+    return iso_day(F.try_variant_get(F.try_parse_json("body"), "$.date", "string"))
 
 
 class _Lake:
