@@ -105,19 +105,53 @@ def failed_fetches(pages: DataFrame) -> DataFrame:
                     F.col("first.status").alias("last_status")))
 
 
+def spread_objects(objects: DataFrame) -> DataFrame:
+    """Round-robin landed objects over the cluster when the scan is coarser than its parallelism.
+
+    Raw JSON bodies are costly to parse relative to their size, and a file
+    written as one large row group is read by a single task. Scans that
+    already have enough splits (any large table) are left as they are.
+    """
+    target = objects.sparkSession.sparkContext.defaultParallelism
+    return objects.repartition(target) if objects.rdd.getNumPartitions() < target else objects
+
+
+def _envelope_key_leaf() -> Column:
+    leaf = F.regexp_extract(F.element_at(F.split("object_key", "/"), -1), r"^(-?[0-9]+)\.json$", 1)
+    return F.nullif(leaf, F.lit("")).cast("long")
+
+
 def envelope_documents(envelopes: DataFrame) -> DataFrame:
     """Pre-assembled search documents as (date, area_id, category_id, object_key, objects).
 
     The date is the body's 'date'; the searched leaf is the key's file name.
     """
-    body = F.try_parse_json("body")
-    leaf = F.regexp_extract(F.element_at(F.split("object_key", "/"), -1), r"^(-?[0-9]+)\.json$", 1)
-    return envelopes.select(
-        iso_day(F.try_variant_get(body, "$.date", "string")).alias("date"),
+    parsed = spread_objects(envelopes).select(
+        "area_id", "object_key", F.try_parse_json("body").alias("v"))
+    return parsed.select(
+        iso_day(F.try_variant_get("v", "$.date", "string")).alias("date"),
         "area_id",
-        F.nullif(leaf, F.lit("")).cast("long").alias("category_id"),
+        _envelope_key_leaf().alias("category_id"),
         "object_key",
-        F.try_variant_get(body, "$.search_objects", "array<variant>").alias("objects"))
+        F.try_variant_get("v", "$.search_objects", "array<variant>").alias("objects"))
+
+
+def envelope_elements(envelopes: DataFrame) -> DataFrame:
+    """Result elements of envelopes as (date, area_id, search_category_id, element).
+
+    Each body is parsed once. The document date travels inside the generated
+    rows, so a filter on it is applied after the parse instead of being pushed
+    below it (which would parse every body again for each predicate).
+    """
+    parsed = spread_objects(envelopes).select(
+        "area_id", _envelope_key_leaf().alias("search_category_id"),
+        F.try_parse_json("body").alias("v"))
+    day = iso_day(F.try_variant_get("v", "$.date", "string"))
+    items = F.transform(F.try_variant_get("v", "$.search_objects", "array<variant>"),
+                        lambda e: F.struct(day.alias("date"), e.alias("element")))
+    return (parsed.select("area_id", "search_category_id", F.inline_outer(items))
+            .where(F.col("element").isNotNull())
+            .select("date", "area_id", "search_category_id", "element"))
 
 
 def raw_listings(pages: DataFrame) -> DataFrame:

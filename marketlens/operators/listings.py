@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from marketlens import schemas
 from marketlens.functions.dates import calendar_date_prefix
-from marketlens.operators.ingest import SEARCH_KEY, envelope_documents, used_landings
+from marketlens.operators.ingest import SEARCH_KEY, envelope_elements, used_landings
 
 _NUMBER_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
 
@@ -46,10 +46,8 @@ def search_elements(pages: DataFrame, envelopes: DataFrame) -> DataFrame:
     Envelopes are taken as landed; page results come from good searches only,
     and their category_id is the searched leaf.
     """
-    from_envelopes = (envelope_documents(envelopes)
-                      .select("date", "area_id", F.col("category_id").alias("search_category_id"),
-                              F.explode("objects").alias("element"))
-                      .withColumn("category_id", F.try_variant_get("element", "$.category_id", "bigint")))
+    from_envelopes = envelope_elements(envelopes).withColumn(
+        "category_id", F.try_variant_get("element", "$.category_id", "bigint"))
     from_pages = (used_landings(pages).where("search_ok")
                   .select(*SEARCH_KEY, F.explode("objects").alias("element"))
                   .select("date", "area_id", F.col("category_id").alias("search_category_id"),
