@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from marketlens.functions.dates import publication_date
 from marketlens.functions.labels import listing_url, price_label
 from marketlens.operators.marts import exact_mean
-from marketlens.operators.stats import exact_median, mean_of_means
+from marketlens.operators.stats import mean_of_means, value_summaries
 
 PARENT = "category_parent_display_name"
 LEAF = "category_display_name"
@@ -141,20 +141,18 @@ def daily_product_kpis(products: DataFrame, age_stat: str = "median") -> DataFra
     """Per day: sightings, mean and median price, and the listing age statistic.
 
     The dashboard labels the age 'average published days' but shows a median;
-    ``age_stat="mean"`` gives the true mean.
+    ``age_stat="mean"`` gives the true mean. All figures come from one pass.
     """
     if age_stat not in ("median", "mean"):
         raise ValueError(f"age_stat must be 'median' or 'mean', got {age_stat!r}")
-    base = products.groupBy("date").agg(
-        F.count(F.lit(1)).alias("product_count"), exact_mean(F.col("price")).alias("price_mean"),
-        F.avg("days_since_creation").alias("_mean_age"))
-    out = base.join(exact_median(products, ["date"], "price", "price_median"), "date", "left")
-    if age_stat == "median":
-        out = out.join(exact_median(products, ["date"], "days_since_creation", "avg_published_days"),
-                       "date", "left")
-    else:
-        out = out.withColumn("avg_published_days", F.col("_mean_age"))
-    return out.select("date", "product_count", "price_mean", "price_median", "avg_published_days")
+    s = value_summaries(products, ["date"], ["price", "days_since_creation"])
+    age = (F.col("days_since_creation_median") if age_stat == "median"
+           else F.col("days_since_creation_sum").cast("double") / F.col("days_since_creation_n"))
+    return s.select("date",
+                    F.col("price_rows").alias("product_count"),
+                    (F.col("price_sum").cast("double") / F.col("price_n")).alias("price_mean"),
+                    F.col("price_median").alias("price_median"),
+                    age.alias("avg_published_days"))
 
 
 def approx_daily_product_kpis(products: DataFrame, accuracy: int = 10000) -> DataFrame:

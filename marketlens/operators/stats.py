@@ -1,6 +1,6 @@
 """Order statistics that stay exact without holding a whole group in one buffer.
 
-``exact_median`` first counts each distinct value per group (a partial
+``value_summaries`` first counts each distinct value per group (a partial
 aggregation that shrinks a hot group map-side), then finds the middle ranks
 with a running sum over the sorted distinct values. The window operator is
 sort-based and spills, so a group that holds a third of all rows costs one
@@ -13,31 +13,44 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def exact_median(df: DataFrame, keys: list[str], value: str, alias: str) -> DataFrame:
-    """Per group: the median of the non-null values (mean of the two middle ones when even).
+def value_summaries(df: DataFrame, keys: list[str], columns: list[str]) -> DataFrame:
+    """Per group and for every column at once: row count, non-null count, exact sum and median.
 
-    Groups without any non-null value are absent; join on ``keys`` to keep them.
+    One pass over ``df``: every value is tagged with its column, counted per
+    (group, column, value), and the running count over the sorted distinct
+    values locates the middle ranks. Output columns per input column ``c``:
+    ``c_rows`` (rows, nulls included), ``c_n`` (non-null values), ``c_sum``
+    (exact decimal sum) and ``c_median`` (double, null without values).
     """
-    counts = (df.where(F.col(value).isNotNull())
-              .groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_c")))
-    ordered = Window.partitionBy(*keys).orderBy(value).rowsBetween(Window.unboundedPreceding,
-                                                                   Window.currentRow)
-    whole = Window.partitionBy(*keys)
-    ranked = (counts
-              .withColumn("_upto", F.sum("_c").over(ordered))
-              .withColumn("_n", F.sum("_c").over(whole)))
-    lower_rank = F.floor((F.col("_n") + 1) / 2)
-    upper_rank = F.floor(F.col("_n") / 2) + 1
+    tagged = df.select(*keys, F.explode(F.array(*[
+        F.struct(F.lit(i).alias("k"), F.col(c).cast("double").alias("v"))
+        for i, c in enumerate(columns)])).alias("x")).select(*keys, "x.k", "x.v")
+    counts = tagged.groupBy(*keys, "k", "v").agg(F.count(F.lit(1)).alias("_c"))
+    known = F.when(F.col("v").isNotNull(), F.col("_c")).otherwise(F.lit(0))
+    group = [*keys, "k"]
+    ordered = Window.partitionBy(*group).orderBy("v").rowsBetween(Window.unboundedPreceding,
+                                                                  Window.currentRow)
+    ranked = (counts.withColumn("_known", known)
+              .withColumn("_upto", F.sum("_known").over(ordered))
+              .withColumn("_n", F.sum("_known").over(Window.partitionBy(*group))))
 
     def holds(rank: Column) -> Column:
-        return (F.col("_upto") - F.col("_c") < rank) & (rank <= F.col("_upto"))
-
-    return (ranked
-            .groupBy(*keys)
-            .agg(F.max(F.when(holds(lower_rank), F.col(value))).alias("_lo"),
-                 F.max(F.when(holds(upper_rank), F.col(value))).alias("_hi"))
-            .select(*keys, ((F.col("_lo").cast("double") + F.col("_hi").cast("double")) / 2)
-                    .alias(alias)))
+        return (F.col("_upto") - F.col("_known") < rank) & (rank <= F.col("_upto"))
+
+    lower = holds(F.floor((F.col("_n") + 1) / 2))
+    upper = holds(F.floor(F.col("_n") / 2) + 1)
+    aggs = []
+    for i, c in enumerate(columns):
+        mine = F.col("k") == i
+        weighted = F.col("v").try_cast("decimal(24,6)") * F.col("_c")
+        aggs += [
+            F.sum(F.when(mine, F.col("_c"))).alias(f"{c}_rows"),
+            F.sum(F.when(mine, F.col("_known"))).alias(f"{c}_n"),
+            F.sum(F.when(mine, weighted)).alias(f"{c}_sum"),
+            ((F.max(F.when(mine & lower, F.col("v"))) + F.max(F.when(mine & upper, F.col("v")))) / 2)
+            .alias(f"{c}_median"),
+        ]
+    return ranked.groupBy(*keys).agg(*aggs)
 
 
 def mean_of_means(c: Column) -> Column:
