@@ -18,6 +18,8 @@ RECOMMENDED_CONF = {
     # Category trees have no depth limit.
     "spark.sql.cteRecursionLevelLimit": "-1",
     "spark.sql.cteRecursionRowLimit": "-1",
+    # Remove reliable-checkpoint files of small materialized tables once unused.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
@@ -38,9 +40,10 @@ def build_session(master: str | None = None, app_name: str = "marketlens",
 
 
 def apply_session_conf(spark: SparkSession) -> None:
-    """Apply the runtime-settable recommended settings to an existing session."""
+    """Apply the runtime-settable (SQL) recommended settings to an existing session."""
     for key, value in RECOMMENDED_CONF.items():
-        spark.conf.set(key, value)
+        if key.startswith("spark.sql."):
+            spark.conf.set(key, value)
 
 
 def shared_dir(spark: SparkSession) -> str:
