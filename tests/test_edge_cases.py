@@ -213,3 +213,18 @@ def test_latest_day_is_one_date_for_the_whole_table(spark, workdir):
     latest = kpis.latest_day_category_rows(g)
     assert {r["date"] for r in latest.collect()} == {dt.date(2024, 8, 2)}
     assert latest.count() == 2
+
+
+def test_snapshot_files_read_from_a_folder(spark, workdir):
+    from marketlens.sources.landed import read_object_files
+    folder = f"{workdir}/raw/categories"
+    import os
+    os.makedirs(folder)
+    for name, text in [("2024-08-01.json", json.dumps(TREE)), ("notes.txt", "not json")]:
+        with open(f"{folder}/{name}", "w", encoding="utf-8") as handle:
+            handle.write(text)
+    objects = read_object_files(spark, folder)
+    assert objects.count() == 2
+    snaps = ingest.raw_categories(objects).collect()
+    assert [r["date"] for r in snaps] == [dt.date(2024, 8, 1)]
+    assert taxonomy.bronze_categories(read_object_files(spark, folder, "*.json")).count() == 3
