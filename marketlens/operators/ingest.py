@@ -112,8 +112,12 @@ def spread_objects(objects: DataFrame) -> DataFrame:
     written as one large row group is read by a single task. Scans that
     already have enough splits (any large table) are left as they are.
     """
-    target = objects.sparkSession.sparkContext.defaultParallelism
-    return objects.repartition(target) if objects.rdd.getNumPartitions() < target else objects
+    try:
+        target = objects.sparkSession.sparkContext.defaultParallelism
+        splits = objects.rdd.getNumPartitions()
+    except Exception:  # sessions without RDD access plan the scan as it is
+        return objects
+    return objects.repartition(target) if splits < target else objects
 
 
 def _envelope_key_leaf() -> Column:
