@@ -71,16 +71,26 @@ def listing_body(element: Column) -> Column:
                   F.try_variant_get(element, "$.content", "variant")).otherwise(element)
 
 
-def normalize_listings(elements: DataFrame) -> DataFrame:
-    """Typed bronze rows from result elements (columns of ``schemas.BRONZE_PRODUCTS``)."""
+def normalize_listings(elements: DataFrame, strict: bool = False) -> DataFrame:
+    """Typed bronze rows from result elements (columns of ``schemas.BRONZE_PRODUCTS``).
+
+    A missing key gives null. With ``strict`` the job fails instead on the first
+    element that ``quarantine_reasons`` would report.
+    """
     with_body = elements.select("date", "category_id", "element",
                                 listing_body(F.col("element")).alias("b"))
     b = F.col("b")
+    product_id = _text(F.col("element"), "$.id")
+    if strict:
+        reasons = _problems(b)
+        failure = F.raise_error(F.concat(F.lit("invalid listing "), F.coalesce(product_id, F.lit("?")),
+                                         F.lit(": "), F.array_join(reasons, ", ")))
+        product_id = F.coalesce(F.when(F.size(reasons) > 0, failure).cast("string"), product_id)
     description = F.when(_present(b, "$.description"), _text(b, "$.description")).otherwise(
         _text(b, "$.storytelling"))
     return with_body.select(
         "date",
-        _text(F.col("element"), "$.id").alias("product_id"),
+        product_id.alias("product_id"),
         "category_id",
         _text(b, "$.user.id").alias("user_id"),
         _text(b, "$.creation_date").alias("created_at"),
@@ -94,23 +104,17 @@ def normalize_listings(elements: DataFrame) -> DataFrame:
         _text(b, "$.location.postal_code").alias("postal_code"))
 
 
-def bronze_products(pages: DataFrame, envelopes: DataFrame) -> DataFrame:
+def bronze_products(pages: DataFrame, envelopes: DataFrame, strict: bool = False) -> DataFrame:
     """Bronze listing sightings from every landed search document; repeats stay."""
-    return normalize_listings(search_elements(pages, envelopes))
+    return normalize_listings(search_elements(pages, envelopes), strict=strict)
 
 
 _REQUIRED_PATHS = ["creation_date", "price", "currency", "title", "web_slug", "location", "user.id"]
 _LOCATION_PATHS = ["location.country_code", "location.city", "location.postal_code"]
 
 
-def quarantine_reasons(elements: DataFrame) -> DataFrame:
-    """One row per element occurrence and problem: a missing required path or an unreadable date.
-
-    A path is missing when its key is absent (a present null is not missing).
-    The creation date is bad when present but the text before its first 'T'
-    is not a valid yyyy-mm-dd date; a number is bad.
-    """
-    b = listing_body(F.col("element"))
+def _problems(b: Column) -> Column:
+    """The validation problems of one listing body, as an array of reason texts."""
     checks = [F.when(~_present(b, f"$.{p}"), F.lit(f"missing:{p}")) for p in _REQUIRED_PATHS]
     has_location = _present(b, "$.location")
     checks += [F.when(has_location & ~_present(b, f"$.{p}"), F.lit(f"missing:{p}"))
@@ -118,7 +122,17 @@ def quarantine_reasons(elements: DataFrame) -> DataFrame:
     created = _text(b, "$.creation_date")
     checks.append(F.when(_present(b, "$.creation_date") & calendar_date_prefix(created).isNull(),
                          F.lit("bad_date:creation_date")))
-    reasons = F.filter(F.array(*checks), lambda r: r.isNotNull())
+    return F.filter(F.array(*checks), lambda r: r.isNotNull())
+
+
+def quarantine_reasons(elements: DataFrame) -> DataFrame:
+    """One row per element occurrence and problem: a missing required path or an unreadable date.
+
+    A path is missing when its key is absent (a present null is not missing).
+    The creation date is bad when present but the text before its first 'T'
+    is not a valid yyyy-mm-dd date; a number is bad.
+    """
+    reasons = _problems(listing_body(F.col("element")))
     return (elements
             .select("date", "area_id", F.col("search_category_id").alias("category_id"),
                     _text(F.col("element"), "$.id").alias("product_id"),

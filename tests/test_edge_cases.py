@@ -228,3 +228,21 @@ def test_snapshot_files_read_from_a_folder(spark, workdir):
     snaps = ingest.raw_categories(objects).collect()
     assert [r["date"] for r in snaps] == [dt.date(2024, 8, 1)]
     assert taxonomy.bronze_categories(read_object_files(spark, folder, "*.json")).count() == 3
+
+
+def test_strict_bronze_fails_on_a_missing_key(spark, workdir):
+    from pyspark.errors import PySparkException
+    from marketlens.operators import listings
+    body = {"search_objects": [{"id": "m", "category_id": 100, "creation_date": "2024-07-30T00:00:00Z",
+                                "price": 1, "currency": "EUR", "title": "t", "web_slug": "w",
+                                "user": {"id": "u"}}], "date": "2024-08-01"}
+    env = spark.createDataFrame([("raw/products_category/2024-08-01/area-1/100.json", 1, LANDED,
+                                  json.dumps(body))], schemas.LISTING_ENVELOPES)
+    pages = spark.createDataFrame([], schemas.LISTING_PAGES)
+    assert listings.bronze_products(pages, env).count() == 1
+    with pytest.raises(PySparkException, match="missing:location"):
+        listings.bronze_products(pages, env, strict=True).collect()
+    root = lake_with(spark, workdir)
+    strict_rows = listings.bronze_products(catalog.pages(spark, root), catalog.envelopes(spark, root),
+                                           strict=True)
+    assert len(strict_rows.collect()) == 7
