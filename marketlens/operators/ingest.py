@@ -6,11 +6,12 @@ late deliveries). For each offset only the latest landing counts. A search
 whose used landings are all good becomes one document; otherwise it is set
 aside and reported by ``failed_fetches``.
 
-Scale: the pages are hash-partitioned once by the search key. The per-offset
-pick and the per-search verdict are window functions over that same
-partitioning, and document assembly is an aggregate on it, so bodies cross
-the network exactly once. A search is bounded by its offsets (250 at the
-default request plan), so no group grows with the data, even for a hot leaf.
+Scale: the per-offset pick is an aggregate whose partial, map-side step
+collapses copies and retries before the shuffle. The de-duplicated pages are
+then exchanged once by search key for the per-search verdict (a window) and
+document assembly (an aggregate on the same partitioning). A search is
+bounded by its offsets (250 at the default request plan), so no group grows
+with the data, even for a hot leaf.
 """
 
 from __future__ import annotations
@@ -49,17 +50,19 @@ def used_landings(pages: DataFrame) -> DataFrame:
     Columns: the search key, start, status, ``objects`` (array<variant> or null),
     ``good`` (status 200 and a JSON object body with a search_objects array)
     and ``search_ok`` (every used landing of the search is good).
-    Identical repeated rows collapse because only one landing per offset survives.
+
+    The pick is an aggregate, so copies and retries of a page collapse on the
+    map side before anything is shuffled: even a page landed millions of times
+    reaches its reducer at most once per map task. The verdict is a window on
+    the search key over the de-duplicated rows.
     """
-    latest_first = Window.partitionBy(*SEARCH_KEY, "start").orderBy(
-        F.col("fetched_at").desc(), F.col("page_id").desc())
-    per_search = Window.partitionBy(*SEARCH_KEY)
+    latest = F.max_by(F.struct("status", "body"), F.struct("fetched_at", "page_id"))
     objects = F.try_variant_get(F.try_parse_json("body"), "$.search_objects", "array<variant>")
+    per_search = Window.partitionBy(*SEARCH_KEY)
     return (pages
-            .select(*SEARCH_KEY, "start", "fetched_at", "page_id", "status", "body")
-            .repartition(*SEARCH_KEY)
-            .withColumn("_rank", F.row_number().over(latest_first))
-            .where(F.col("_rank") == 1)
+            .groupBy(*SEARCH_KEY, "start").agg(latest.alias("used"))
+            .select(*SEARCH_KEY, "start", F.col("used.status").alias("status"),
+                    F.col("used.body").alias("body"))
             .select(*SEARCH_KEY, "start", "status",
                     F.when(F.col("status") == 200, objects).alias("objects"))
             .withColumn("good", F.col("objects").isNotNull())

@@ -1,4 +1,4 @@
-"""Plan checks: pushed-down window filters, a broadcast dimension, one exchange of pages, no Python."""
+"""Plan checks: pushed-down window filters, a broadcast dimension, map-side page dedupe, no Python."""
 
 from __future__ import annotations
 
@@ -40,9 +40,11 @@ def test_window_filter_reaches_the_pages_scan(spark, root):
     assert scan and "PushedFilters" in scan[0] and "date" in scan[0].split("PushedFilters")[1]
 
 
-def test_pages_are_exchanged_once_by_search_key(spark, root):
+def test_page_copies_collapse_before_the_shuffle(spark, root):
     plan = plan_text(catalog.bronze_products(spark, root))
-    assert plan.count("hashpartitioning(date") == 1
+    # A partial (map-side) pick per offset, then one exchange per key: offset, then search.
+    assert "partial_max_by" in plan
+    assert plan.count("hashpartitioning(date") == 2
 
 
 def test_gold_reads_only_needed_columns(spark, root):
