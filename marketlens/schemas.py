@@ -49,6 +49,10 @@ BRONZE_PRODUCTS = _schema(
     ("web_slug", StringType()), ("country_code", StringType()), ("city", StringType()),
     ("postal_code", StringType()))
 
+LISTING_QUARANTINE = _schema(
+    ("date", DateType()), ("area_id", LongType()), ("category_id", LongType()),
+    ("product_id", StringType()), ("reason", StringType()))
+
 SILVER_PRODUCTS = _schema(
     ("product_id", StringType()), ("user_id", StringType()), ("category_id", LongType()),
     ("created_at", StringType()), ("title", StringType()), ("web_slug", StringType()),
