@@ -189,8 +189,9 @@ FROM gold_categories GROUP BY ALL
 
 TOP_PARENT_BY_PRICE = f"""
 SELECT category_parent_display_name, price_mean,
-       CAST(CAST(round(CAST(CAST(price_mean AS VARCHAR) AS DECIMAL(38, 10)), 2) AS DOUBLE) AS VARCHAR)
-         || '€' AS price_label
+       regexp_replace(regexp_replace(
+         CAST(CAST(round_even(CAST(CAST(price_mean AS VARCHAR) AS DECIMAL(38, 10)), 2)
+                   AS DECIMAL(38, 2)) AS VARCHAR), '0+$', ''), '\\.$', '.0') || '€' AS price_label
 FROM ({PARENT_MEAN_PRICE}) WHERE price_mean IS NOT NULL
 ORDER BY price_mean DESC, category_parent_display_name LIMIT 1
 """

@@ -202,9 +202,10 @@ def test_empty_envelope_gives_no_rows(spark):
 
 
 def test_price_label_rounds_half_even_on_shortest_text(spark):
-    df = spark.createDataFrame([(2.675,), (8750.0,), (42.666666666666664,), (0.125,)], "p double")
+    values = [(2.675,), (8750.0,), (42.666666666666664,), (0.125,), (2.6,), (12345678.0,), (0.0,)]
+    df = spark.createDataFrame(values, "p double")
     labels = [r[0] for r in df.select(price_label(F.col("p"))).collect()]
-    assert labels == ["2.68€", "8750.0€", "42.67€", "0.12€"]
+    assert labels == ["2.68€", "8750.0€", "42.67€", "0.12€", "2.6€", "12345678.0€", "0.0€"]
 
 
 def test_latest_day_is_one_date_for_the_whole_table(spark, workdir):
