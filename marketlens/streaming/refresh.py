@@ -48,13 +48,28 @@ class _Lake:
         self.gold_by_day = f"{self.root}/gold/categories_by_day"
 
 
+def _existing(spark: SparkSession, paths: list[str]) -> list[str]:
+    """The paths that exist, checked through the cluster's file system."""
+    jvm, conf = spark._jvm, spark._jsc.hadoopConfiguration()
+    found = []
+    for p in paths:
+        hp = jvm.org.apache.hadoop.fs.Path(p)
+        if hp.getFileSystem(conf).exists(hp):
+            found.append(p)
+    return found
+
+
 def _landed(spark: SparkSession, path: str, schema, days: list[dt.date]) -> DataFrame:
-    """Rows landed so far for ``days`` (partition-pruned), without the batch key."""
-    try:
-        df = spark.read.option("basePath", path).parquet(path)
-    except Exception:  # nothing has landed in this store yet
+    """Rows stored so far for ``days``, read from those days' folders only.
+
+    Listing just the touched partitions keeps each batch's cost independent of
+    how many days and batches the landed store already holds.
+    """
+    folders = _existing(spark, [f"{path}/date={d.isoformat()}" for d in days])
+    if not folders:
         return spark.createDataFrame([], schema)
-    return df.where(F.col("date").isin(days)).select(*schemas.columns(schema))
+    df = spark.read.option("basePath", path).parquet(*folders)
+    return df.select(*schemas.columns(schema))
 
 
 def _replace_days(df: DataFrame, path: str, days: list[dt.date], schema) -> None:
@@ -89,15 +104,14 @@ def _process_batch(spark: SparkSession, lake: _Lake, batch: DataFrame, batch_id:
                        touched).drop("date")
     bronze = listings.bronze_products(all_pages, all_envs).where(F.col("date").isin(touched))
     _replace_days(bronze, lake.bronze, touched, schemas.BRONZE_PRODUCTS)
-    stored = read_layer(spark, lake.bronze, schemas.BRONZE_PRODUCTS).where(F.col("date").isin(touched))
+    stored = _landed(spark, lake.bronze, schemas.BRONZE_PRODUCTS, touched)
     _replace_days(enrich.silver_products(stored, dim), lake.silver, touched, schemas.SILVER_PRODUCTS)
 
     if run_day is not None:
         first, last = marts.window_bounds(run_day, window_days)
         in_window = [d for d in touched if first <= d <= last]
         if in_window:
-            silver = read_layer(spark, lake.silver, schemas.SILVER_PRODUCTS).where(
-                F.col("date").isin(in_window))
+            silver = _landed(spark, lake.silver, schemas.SILVER_PRODUCTS, in_window)
             _replace_days(marts.gold_categories(silver, run_day, window_days), lake.gold_by_day,
                           in_window, schemas.GOLD_CATEGORIES)
 
