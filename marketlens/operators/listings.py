@@ -7,8 +7,10 @@ does not fall back to the top level, and a present ``"description": null``
 does not fall back to ``storytelling``. Elements are parsed once into
 variants; every field is a typed ``try_variant_get`` on that value.
 
-No shuffle: bronze rows are a projection of exploded documents, except the
-one hash exchange of landed pages by search key in ``ingest.used_landings``.
+Bronze rows are a projection of exploded documents. The only shuffles are
+those of the page pick in ``ingest.used_landings`` (a map-side-combined pick
+per offset, then one exchange by search key) and, for a coarse envelope scan,
+a round-robin spread before parsing.
 """
 
 from __future__ import annotations
@@ -16,7 +18,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketlens import schemas
 from marketlens.functions.dates import calendar_date_prefix
 from marketlens.operators.ingest import SEARCH_KEY, envelope_elements, used_landings
 
@@ -156,6 +157,3 @@ def listing_quality_report(bronze: DataFrame) -> DataFrame:
             .select("date", "sightings", "listings",
                     (F.col("sightings") - F.col("listings")).alias("same_day_repeats"),
                     "null_city", "null_postal_code", "null_price", "bad_created_at"))
-
-
-BRONZE_COLUMNS = schemas.columns(schemas.BRONZE_PRODUCTS)
