@@ -41,6 +41,7 @@ def product_label(title: Column, product_id: Column) -> Column:
 
 
 def listing_url(base: str, web_slug: Column) -> Column:
+    """A listing's page: the item base URL followed by its slug."""
     return F.concat(F.lit(base), web_slug)
 
 

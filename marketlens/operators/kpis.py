@@ -39,6 +39,7 @@ def category_rows(gold: DataFrame, parent: str = DEFAULT_PARENT, leaf: str | Non
 
 
 def parent_daily_counts(gold: DataFrame) -> DataFrame:
+    """Sightings per day and parent: the sum of its leaves' counts."""
     return gold.groupBy("date", PARENT).agg(F.sum("product_id").alias("product_count"))
 
 
@@ -68,6 +69,7 @@ def subcategories_per_parent(gold: DataFrame, distinct: bool = False) -> DataFra
 
 
 def latest_parent_counts(gold: DataFrame) -> DataFrame:
+    """Sightings per parent on the table's latest date."""
     return (latest_day_category_rows(gold).groupBy(PARENT)
             .agg(F.sum("product_id").alias("product_count")))
 
@@ -90,6 +92,7 @@ def top_parent_by_price(gold: DataFrame) -> DataFrame:
 
 
 def parent_mean_age(gold: DataFrame) -> DataFrame:
+    """Unweighted mean of the leaves' daily mean ages, per parent."""
     return gold.groupBy(PARENT).agg(
         mean_of_means(F.col("days_since_creation")).alias("days_since_creation"))
 
@@ -101,15 +104,18 @@ def parents_by_age(gold: DataFrame) -> DataFrame:
 
 
 def category_coverage(gold: DataFrame) -> DataFrame:
+    """Distinct parents and distinct leaf labels of a gold category table."""
     return gold.agg(F.count_distinct(PARENT).alias("parent_count"),
                     F.count_distinct(LEAF).alias("leaf_count"))
 
 
 def parent_facets(gold: DataFrame) -> DataFrame:
+    """The distinct parent categories."""
     return gold.select(PARENT).distinct()
 
 
 def leaf_facets(gold: DataFrame, parent: str = DEFAULT_PARENT) -> DataFrame:
+    """The distinct leaf labels under ``parent``."""
     return category_rows(gold, parent).select(LEAF).distinct()
 
 
@@ -134,6 +140,7 @@ def category_drilldown(gold: DataFrame, parent: str = DEFAULT_PARENT, leaf: str
 # Product page ----------------------------------------------------------------
 
 def product_rows(products: DataFrame, label: str) -> DataFrame:
+    """Every row of one product label, compared exactly."""
     return products.where(F.col(PRODUCT) == F.lit(label))
 
 
@@ -173,6 +180,7 @@ def product_coverage(products: DataFrame, approximate: bool = False, rsd: float
 
 
 def product_price_history(products: DataFrame) -> DataFrame:
+    """Mean price per product label and day (repeats count)."""
     return products.groupBy(PRODUCT, "date").agg(exact_mean(F.col("price")).alias("price"))
 
 
@@ -191,4 +199,5 @@ def product_first_seen(products: DataFrame, base_url: str = DEFAULT_ITEM_BASE_UR
 
 
 def product_facets(products: DataFrame) -> DataFrame:
+    """The distinct product labels."""
     return products.select(PRODUCT).distinct()

@@ -141,6 +141,7 @@ def quarantine_reasons(elements: DataFrame) -> DataFrame:
 
 
 def listing_quarantine(pages: DataFrame, envelopes: DataFrame) -> DataFrame:
+    """Validation problems of every landed listing sighting."""
     return quarantine_reasons(search_elements(pages, envelopes))
 
 

@@ -22,6 +22,7 @@ DEFAULT_WINDOW_DAYS = 30
 
 
 def as_date(day: str | dt.date) -> dt.date:
+    """A date from ISO text or a date."""
     return day if isinstance(day, dt.date) else dt.date.fromisoformat(day)
 
 

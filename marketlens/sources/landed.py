@@ -25,6 +25,7 @@ def read_landed(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def read_landed_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    """All landed tables under ``root`` by name."""
     return {name: read_landed(spark, root, name) for name in LANDED_TABLES}
 
 

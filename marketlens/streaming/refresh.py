@@ -155,6 +155,7 @@ def run_incremental_refresh(spark: SparkSession, pages_path: str, envelopes_path
 
 
 def read_incremental_silver(spark: SparkSession, lake_root: str) -> DataFrame:
+    """The silver table maintained by the incremental refresh."""
     return read_layer(spark, _Lake(lake_root).silver, schemas.SILVER_PRODUCTS)
 
 
