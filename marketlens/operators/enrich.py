@@ -26,12 +26,21 @@ def prepare_dimension(categories: DataFrame) -> DataFrame:
     return bounded_broadcast(side)
 
 
-def silver_products(bronze: DataFrame, categories: DataFrame) -> DataFrame:
-    """Each bronze row once per matching category version (or once, unmatched), with its age."""
+def silver_products(bronze: DataFrame, categories: DataFrame, strict: bool = False) -> DataFrame:
+    """Each bronze row once per matching category version (or once, unmatched), with its age.
+
+    An unreadable creation date gives a null age; with ``strict`` it fails the job.
+    """
     joined = bronze.join(prepare_dimension(categories), "category_id", "left")
-    return joined.select(
-        *[c for c in SILVER_COLUMNS if c != "days_since_creation"],
-        listing_age_days(F.col("date"), F.col("created_at")).alias("days_since_creation"))
+    age = listing_age_days(F.col("date"), F.col("created_at"))
+    if strict:
+        unreadable = F.col("created_at").isNotNull() & age.isNull()
+        failure = F.raise_error(F.concat(F.lit("unreadable creation date of listing "),
+                                         F.coalesce(F.col("product_id"), F.lit("?")),
+                                         F.lit(": "), F.col("created_at")))
+        age = F.coalesce(F.when(unreadable, failure).cast("long"), age)
+    return joined.select(*[c for c in SILVER_COLUMNS if c != "days_since_creation"],
+                         age.alias("days_since_creation"))
 
 
 def unmatched_category_listings(bronze: DataFrame, categories: DataFrame) -> DataFrame:

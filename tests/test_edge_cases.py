@@ -247,3 +247,14 @@ def test_strict_bronze_fails_on_a_missing_key(spark, workdir):
     strict_rows = listings.bronze_products(catalog.pages(spark, root), catalog.envelopes(spark, root),
                                            strict=True)
     assert len(strict_rows.collect()) == 7
+
+
+def test_strict_silver_fails_on_an_unreadable_date(spark, workdir):
+    from pyspark.errors import PySparkException
+    from marketlens.operators import enrich
+    rows = [tuple(list(SIGHTINGS[0][:6]) + ["1721635200000"] + list(SIGHTINGS[0][7:]))]
+    root = lake_with(spark, workdir, sightings=rows)
+    bronze, dim = catalog.bronze(spark, root), catalog.dimension(spark, root)
+    assert enrich.silver_products(bronze, dim).collect()[0]["days_since_creation"] is None
+    with pytest.raises(PySparkException, match="unreadable creation date"):
+        enrich.silver_products(bronze, dim, strict=True).collect()
