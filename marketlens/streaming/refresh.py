@@ -48,6 +48,25 @@ class _Lake:
         self.gold_by_day = f"{self.root}/gold/categories_by_day"
 
 
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
+
+def _day_folder(path: str, day: dt.date | None) -> str:
+    """The partition folder of ``day``; rows without a readable day live in the null partition."""
+    return f"{path}/date={day.isoformat() if day is not None else _NULL_PARTITION}"
+
+
+def _on_days(days: list[dt.date | None]) -> Column:
+    """Rows whose date is one of ``days`` (None meaning a null date)."""
+    known = [d for d in days if d is not None]
+    cond = F.col("date").isin(known) if known else F.lit(False)
+    return cond | F.col("date").isNull() if None in days else cond
+
+
+def _sorted_days(days) -> list[dt.date | None]:
+    return sorted(set(days), key=lambda d: (d is None, d or dt.date.min))
+
+
 def _existing(spark: SparkSession, paths: list[str]) -> list[str]:
     """The paths that exist, checked through the cluster's file system."""
     jvm, conf = spark._jvm, spark._jsc.hadoopConfiguration()
@@ -65,11 +84,12 @@ def _landed(spark: SparkSession, path: str, schema, days: list[dt.date]) -> Data
     Listing just the touched partitions keeps each batch's cost independent of
     how many days and batches the landed store already holds.
     """
-    folders = _existing(spark, [f"{path}/date={d.isoformat()}" for d in days])
+    folders = _existing(spark, [_day_folder(path, d) for d in days])
     if not folders:
         return spark.createDataFrame([], schema)
     df = spark.read.option("basePath", path).parquet(*folders)
-    return df.select(*schemas.columns(schema))
+    # Partition values are re-typed: a folder set holding only the null day infers no type.
+    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
 def _replace_days(df: DataFrame, path: str, days: list[dt.date], schema) -> None:
@@ -80,10 +100,10 @@ def _replace_days(df: DataFrame, path: str, days: list[dt.date], schema) -> None
         write_day_partitions(df, path)
     finally:
         df.unpersist()
-    for day in sorted(set(days) - filled):
+    for day in _sorted_days(set(days) - filled):
         log.warning("day %s has no rows after this batch; its partition is emptied", day)
         (df.sparkSession.createDataFrame([], schema).drop("date")
-         .write.mode("overwrite").parquet(f"{path}/date={day.isoformat()}"))
+         .write.mode("overwrite").parquet(_day_folder(path, day)))
 
 
 def _process_batch(spark: SparkSession, lake: _Lake, batch: DataFrame, batch_id: int,
@@ -95,21 +115,21 @@ def _process_batch(spark: SparkSession, lake: _Lake, batch: DataFrame, batch_id:
     write_day_partitions(pages.select("*", keyed), lake.landed_pages, ("date", "batch_id"))
     write_day_partitions(envs.select("*", keyed), lake.landed_envelopes, ("date", "batch_id"))
 
-    touched = sorted({r["date"] for r in pages.select("date").union(envs.select("date"))
-                      .distinct().collect() if r["date"] is not None})
+    touched = _sorted_days(r["date"] for r in pages.select("date").union(envs.select("date"))
+                           .distinct().collect())
     if not touched:
         return
     all_pages = _landed(spark, lake.landed_pages, schemas.LISTING_PAGES, touched)
     all_envs = _landed(spark, lake.landed_envelopes, schemas.LANDED_ENVELOPES_BY_DAY,
                        touched).drop("date")
-    bronze = listings.bronze_products(all_pages, all_envs).where(F.col("date").isin(touched))
+    bronze = listings.bronze_products(all_pages, all_envs).where(_on_days(touched))
     _replace_days(bronze, lake.bronze, touched, schemas.BRONZE_PRODUCTS)
     stored = _landed(spark, lake.bronze, schemas.BRONZE_PRODUCTS, touched)
     _replace_days(enrich.silver_products(stored, dim), lake.silver, touched, schemas.SILVER_PRODUCTS)
 
     if run_day is not None:
         first, last = marts.window_bounds(run_day, window_days)
-        in_window = [d for d in touched if first <= d <= last]
+        in_window = [d for d in touched if d is not None and first <= d <= last]
         if in_window:
             silver = _landed(spark, lake.silver, schemas.SILVER_PRODUCTS, in_window)
             _replace_days(marts.gold_categories(silver, run_day, window_days), lake.gold_by_day,

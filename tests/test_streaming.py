@@ -47,3 +47,27 @@ def test_incremental_refresh_equals_batch(spark, tmp_path):
                                     run_day=RUN_DAY)
     _, rerun = spark_rows(again)
     assert not diff_rows(rerun, got)
+
+
+def test_envelopes_without_a_readable_date_stream_like_batch(spark, tmp_path):
+    import datetime as dt
+    import json
+
+    from marketlens import schemas
+    from tests.worked_example import write_lake
+    root = str(tmp_path / "landed")
+    write_lake(spark, root)
+    # A made-up envelope whose body carries no 'date' key.
+    undated = spark.createDataFrame(
+        [("raw/products_category/unknown/area-1/100.json", 1, dt.datetime(2024, 8, 3, 5),
+          json.dumps({"search_objects": [{"id": "u", "category_id": 100, "price": 3}]}))],
+        schemas.LISTING_ENVELOPES)
+    undated.write.mode("append").parquet(f"{root}/listing_envelopes.parquet")
+    snaps = read_landed(spark, root, "category_snapshots")
+    silver = run_incremental_refresh(spark, f"{root}/listing_pages.parquet",
+                                     f"{root}/listing_envelopes.parquet", snaps,
+                                     str(tmp_path / "lake"), str(tmp_path / "checkpoint"),
+                                     max_files_per_trigger=1)
+    _, got = spark_rows(silver)
+    _, want = spark_rows(catalog.silver_products(spark, root))
+    assert len(want) == 8 and not diff_rows(got, want)
