@@ -59,3 +59,19 @@ def test_gold_reads_only_needed_columns(spark, root):
 def test_no_python_evaluation(spark, root, name):
     plan = plan_text(getattr(catalog, name)(spark, root))
     assert not any(node in plan for node in PYTHON_NODES)
+
+
+def test_gold_from_the_lake_prunes_day_partitions(spark, root, tmp_path):
+    import datetime as dt
+
+    from marketlens.operators import marts
+    from marketlens.plans import jobs
+    lake_root = str(tmp_path / "lake")
+    days = [dt.date(2024, 3, 1), dt.date(2024, 3, 30)]
+    jobs.run_backfill(spark, lake_root, days, landed_root=root)
+    silver = jobs.read_silver(spark, jobs.LakeLayout(lake_root))
+    text = formatted(marts.gold_categories(silver, "2024-03-30", days=1))
+    scan = [b for b in text.split("\n\n") if "Scan parquet" in b and "Location:" in b]
+    assert scan and "PartitionFilters" in scan[0]
+    assert "2024-03-30" in scan[0].split("PartitionFilters")[1].split("\n")[0]
+    assert marts.gold_categories(silver, "2024-03-30", days=1).select("date").distinct().count() == 1
