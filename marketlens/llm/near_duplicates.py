@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.llm.components import connected_components
-from marketlens.llm.words import distinct_sorted, mix, shingle_hashes, word_hashes
+from marketlens.llm.words import distinct_sorted, in_slices, mix, shingle_hashes, word_hashes
 from marketlens.operators.joins import bounded_broadcast, materialize
 
 SHINGLE_WORDS = 5
@@ -81,7 +81,7 @@ def _sums(values: np.ndarray, counts: np.ndarray, seed: int) -> np.ndarray:
 
 
 def _sketch_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in in_slices(batches, 1):
         values, counts = shingle_sets(batch.column(1))
         bands = band_hashes(values, counts).view(np.int64)
         offsets = np.arange(len(counts) + 1, dtype=np.int32) * bands.shape[1]
@@ -93,7 +93,7 @@ def _sketch_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 
 def _set_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in in_slices(batches, 1):
         values, counts = shingle_sets(batch.column(1))
         offsets = np.concatenate([[0], np.cumsum(counts)]) * 8
         sets = pa.Array.from_buffers(
@@ -104,7 +104,7 @@ def _set_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _linked_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in in_slices(batches, 2):
         keep = []
         for left, right in zip(batch.column(2), batch.column(3)):
             x = np.frombuffer(left.as_buffer(), np.uint64)

@@ -7,6 +7,8 @@ runs per word.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -35,6 +37,21 @@ def mix(values: np.ndarray, seed: int = 0) -> np.ndarray:
     return v ^ (v >> np.uint64(31))
 
 
+def in_slices(batches: Iterator[pa.RecordBatch], column: int,
+              max_bytes: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+    """The same rows in smaller batches, so that work arrays stay small.
+
+    A slice holds up to ``max_bytes`` of the string or binary ``column``, or one longer value.
+    """
+    for batch in batches:
+        ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy())
+        start, before = 0, 0
+        while start < len(ends):
+            stop = max(start + 1, int(np.searchsorted(ends, before + max_bytes, side="right")))
+            yield batch.slice(start, stop - start)
+            start, before = stop, int(ends[stop - 1])
+
+
 def _byte_table(lower: bool) -> np.ndarray:
     table = np.arange(1, 257, dtype=np.uint64)
     if lower:
