@@ -8,10 +8,12 @@ document. Four bins make a band, and documents that agree on a band share a buck
 Pairs stay few on every input:
 
 * Documents with equal sets form one class at once; only its smallest document goes on.
-* Each bucket is a star: members are compared with one pivot, never with each other.
+* Each bucket is a star: members are compared with one pivot, never with each other. The
+  pivot is the member that meets the most documents over all its buckets, so for a group of
+  edited copies it is the text they all derive from.
 * A star can miss a link between two members that both differ from the pivot. So buckets
-  whose members still lie in several components are compared again, but only across
-  components, starting from the members outside the bucket's most common one.
+  whose members still lie in several components get another star, around the best-met
+  member outside the first pivot's component, until a round of stars adds no link.
 
 Every candidate is confirmed on the full sets. With 32 bands of 4, two sets with a
 similarity of 0.85 miss every bucket with a probability below 1e-10.
@@ -23,7 +25,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.llm.components import connected_components
@@ -128,8 +130,24 @@ def _confirm(documents: DataFrame, pairs: DataFrame) -> DataFrame:
     return materialize(both.mapInArrow(_linked_batches, "a long, b long"))
 
 
-def _similar_sizes(a: str, b: str):
-    return (100 * F.least(a, b) >= MIN_SIMILARITY_PCT * F.greatest(a, b))
+def _pivot() -> Column:
+    """The member that meets the most documents; ties go to the smallest doc_id."""
+    return F.max(F.struct("met", (-F.col("doc_id")).alias("order"), "doc_id", "size", "component"))
+
+
+def _star_pairs(members: DataFrame, centers: DataFrame | None = None) -> DataFrame:
+    """Pairs (a, b) of each bucket's pivot with the members outside its component.
+
+    The pivot is taken from ``centers``, by default all members. Pairs whose set sizes alone
+    rule out a link are left out.
+    """
+    pivots = (centers or members).groupBy("band").agg(_pivot().alias("pivot"))
+    return (members.join(pivots, "band")
+            .where(F.col("component") != F.col("pivot.component"))
+            .where(100 * F.least("size", "pivot.size")
+                   >= MIN_SIMILARITY_PCT * F.greatest("size", "pivot.size"))
+            .select(F.least("doc_id", "pivot.doc_id").alias("a"),
+                    F.greatest("doc_id", "pivot.doc_id").alias("b")).distinct())
 
 
 def near_duplicates(documents: DataFrame) -> DataFrame:
@@ -151,38 +169,26 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
                .agg(F.min("doc_id").alias("class_id")))
     members = (sketches.join(classes.select(F.col("class_id").alias("doc_id")), "doc_id", "left_semi")
                .select("doc_id", F.col("n_shingles").alias("size"), F.explode("bands").alias("band")))
-    stars = (members.groupBy("band")
-             .agg(F.min(F.struct("doc_id", "size")).alias("pivot"), F.count("*").alias("n"))
-             .where("n > 1").select("band", "pivot"))
-    shared = materialize(members.join(stars, "band"))
-    candidates = (shared.where(F.col("doc_id") != F.col("pivot.doc_id"))
-                  .where(_similar_sizes("size", "pivot.size"))
-                  .select(F.col("doc_id").alias("a"), F.col("pivot.doc_id").alias("b")).distinct())
-    links = _confirm(documents, candidates)
-    found = connected_components(links)
+    crowded = members.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
+    shared = materialize(members.join(crowded, "band"))
+    met = shared.groupBy("doc_id").agg(F.sum("n").alias("met"))
+    shared = materialize(shared.drop("n").join(met, "doc_id"))
 
-    # Members that no star has joined: compare across the components left in a bucket.
-    labelled = (shared.join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-                .select("band", "doc_id", "size",
-                        F.coalesce("component", "doc_id").alias("component")))
-    split = (labelled.groupBy("band")
-             .agg(F.min("component").alias("low"), F.max("component").alias("high"),
-                  F.mode("component", True).alias("main"))
-             .where("low <> high").select("band", "main"))
-    open_members = materialize(labelled.join(split, "band"))
-    outside = (open_members.where("component <> main")
-               .select("band", F.col("doc_id").alias("a"), F.col("size").alias("size_a"),
-                       F.col("component").alias("component_a")))
-    inside = open_members.select("band", F.col("doc_id").alias("b"), F.col("size").alias("size_b"),
-                                 F.col("component").alias("component_b"))
-    tried = candidates.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    rest = (outside.join(inside, "band")
-            .where("component_a <> component_b").where(_similar_sizes("size_a", "size_b"))
-            .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-            .join(tried, ["a", "b"], "left_anti"))
-    more = _confirm(documents, rest)
-    if not more.isEmpty():
-        found = connected_components(links.union(more))
+    links = _confirm(documents, _star_pairs(shared.withColumn("component", F.col("doc_id"))))
+    found = connected_components(links)
+    tried = links.limit(0)
+    while True:
+        labelled = materialize(
+            shared.join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+            .withColumn("component", F.coalesce("component", "doc_id")))
+        centers = labelled.groupBy("band").agg(_pivot()["component"].alias("center"))
+        outside = labelled.join(centers, "band").where("component <> center")
+        pairs = materialize(_star_pairs(labelled, outside).join(tried, ["a", "b"], "left_anti"))
+        more = _confirm(documents, pairs)
+        if more.isEmpty():
+            break
+        links, tried = links.union(more), tried.union(pairs)
+        found = connected_components(links)
 
     named = (classes.join(found, classes["class_id"] == found["node"], "left")
              .select(*same_set, F.coalesce("component", "class_id").alias("component")))
