@@ -4,7 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from marketlens.llm.fingerprints import fingerprint_report
+from marketlens.llm.line_quality import judge_documents
 from marketlens.llm.near_duplicates import near_duplicates
+from marketlens.llm.secrets import secret_report
+from marketlens.llm.source_mix import mix_sources
 
 
 def _documents(spark: SparkSession, root: str) -> DataFrame:
@@ -14,3 +18,23 @@ def _documents(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
     """Each document's near-duplicate group and whether it is the one to keep."""
     return near_duplicates(_documents(spark, root))
+
+
+def document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Each document's quality measures and whether the line rules keep it."""
+    return judge_documents(_documents(spark, root))
+
+
+def document_secrets(spark: SparkSession, root: str) -> DataFrame:
+    """Each document's secrets: counts by kind, a digest of the known shapes, and all spans."""
+    return secret_report(_documents(spark, root))
+
+
+def document_fingerprints(spark: SparkSession, root: str) -> DataFrame:
+    """Each document's fingerprint, and how near it is to an edited copy and to the next document."""
+    return fingerprint_report(_documents(spark, root))
+
+
+def document_mix(spark: SparkSession, root: str) -> DataFrame:
+    """How many words of each document go into a mix of all sources by weight."""
+    return mix_sources(_documents(spark, root))
