@@ -28,16 +28,15 @@ def fingerprints(texts: DataFrame, keys: list[str]) -> DataFrame:
     already spread by one of the keys, nothing is shuffled.
     """
     words = F.array_remove(F.split(F.coalesce("text", F.lit("")), WORD_GAP, -1), "")
-    split = texts.select(*keys, words.alias("words"))
-    terms = split.select(*keys, "words", F.explode_outer(F.when(
-        F.size("words") > 0, F.sequence(F.lit(0), F.greatest(F.size("words") - TERM_WORDS, F.lit(0)))))
-        .alias("at"))
-    hashed = terms.select(*keys, "at", F.xxhash64(*[
-        F.get("words", F.col("at") + i) for i in range(TERM_WORDS)]).alias("h1"))
-    hashed = hashed.select(*keys, "at", "h1", F.xxhash64("h1", F.lit(1)).alias("h2"))
+    places = F.when(F.size("words") > 0, F.sequence(
+        F.lit(0), F.greatest(F.size("words") - TERM_WORDS, F.lit(0))))
+    terms = texts.select(*keys, words.alias("words")).select(*keys, F.explode_outer(
+        F.transform(places, lambda at: F.xxhash64(
+            *[F.get("words", at + i) for i in range(TERM_WORDS)]))).alias("h1"))
+    hashed = terms.select(*keys, "h1", F.xxhash64("h1", F.lit(1)).alias("h2"))
     votes = [F.sum(F.shiftright(h, bit).bitwiseAND(F.lit(0x100000001))).alias(f"{h}_{bit}")
              for h in ("h1", "h2") for bit in range(32)]
-    counted = hashed.groupBy(*keys).agg(F.count("at").alias("terms"), *votes)
+    counted = hashed.groupBy(*keys).agg(F.count("h1").alias("terms"), *votes)
 
     def half(name: str) -> Column:
         bits = []

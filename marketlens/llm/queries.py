@@ -5,16 +5,37 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlens.llm.fingerprints import fingerprint_report
+from marketlens.llm.html_text import extract_text
 from marketlens.llm.line_quality import judge_documents
 from marketlens.llm.near_duplicates import near_duplicates
 from marketlens.llm.secrets import secret_report
 from marketlens.llm.source_mix import mix_sources
+from marketlens.llm.warc_files import read_archives, write_archives
+from marketlens.session import new_work_dir
 
 
 def _documents(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{root}/documents.parquet")
 
 
+def _output_folder(spark: SparkSession, purpose: str) -> str:
+    folder = new_work_dir(spark, purpose)
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).mkdirs(path)
+    return folder
+
+
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """The main text of every page."""
+    return extract_text(spark.read.parquet(f"{root}/pages.parquet"))
+
+
+def page_archives(spark: SparkSession, root: str) -> DataFrame:
+    """Write all pages as WARC archives and list their records as read back."""
+    folder = _output_folder(spark, "warc")
+    return read_archives(write_archives(spark.read.parquet(f"{root}/pages.parquet"), folder), folder)
+
+
 def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
     """Each document's near-duplicate group and whether it is the one to keep."""
     return near_duplicates(_documents(spark, root))
