@@ -1,8 +1,9 @@
 """SimHash fingerprints of documents and search within a Hamming radius.
 
 A document's terms are its five-word windows, weighted by how often they occur. Every bit of
-a term's 128-bit hash votes for or against that bit of the fingerprint. Two bits share each
-long counter, so the votes are 64 sums, taken in one generated loop over the terms.
+a term's 128-bit hash votes for or against that bit of the fingerprint. Four bits share each
+long counter, so the votes are 32 sums, taken in one generated loop over the terms; before a
+counter can overflow, a long text's next part starts new ones.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from marketlens.llm.shards import ordered_shards, with_shard
 
 TERM_WORDS = 5
 BITS = 128
+MAX_VOTES = 65_535
 WORD_GAP = r"[\x20\x09-\x0D]+"
 
 
@@ -30,22 +32,29 @@ def fingerprints(texts: DataFrame, keys: list[str]) -> DataFrame:
     words = F.array_remove(F.split(F.coalesce("text", F.lit("")), WORD_GAP, -1), "")
     places = F.when(F.size("words") > 0, F.sequence(
         F.lit(0), F.greatest(F.size("words") - TERM_WORDS, F.lit(0))))
-    terms = texts.select(*keys, words.alias("words")).select(*keys, F.explode_outer(
-        F.transform(places, lambda at: F.xxhash64(
-            *[F.get("words", at + i) for i in range(TERM_WORDS)]))).alias("h1"))
-    hashed = terms.select(*keys, "h1", F.xxhash64("h1", F.lit(1)).alias("h2"))
-    votes = [F.sum(F.shiftright(h, bit).bitwiseAND(F.lit(0x100000001))).alias(f"{h}_{bit}")
-             for h in ("h1", "h2") for bit in range(32)]
-    counted = hashed.groupBy(*keys).agg(F.count("h1").alias("terms"), *votes)
+    hashes = F.transform(places, lambda at: F.xxhash64(
+        *[F.get("words", at + i) for i in range(TERM_WORDS)]))
+    # explode_outer, because for explode Spark adds a filter that would split texts again.
+    terms = (texts.select(*keys, words.alias("words")).select(*keys, hashes.alias("hashes"))
+             .select(*keys, F.posexplode_outer("hashes").alias("at", "h1")))
+    hashed = terms.select(*keys, F.floor(F.col("at") / MAX_VOTES).alias("part"), "h1",
+                          F.xxhash64("h1", F.lit(1)).alias("h2"))
+    names = [f"{h}_{bit}" for h in ("h1", "h2") for bit in range(16)]
+    lanes, pairs = F.lit(0x0001000100010001), F.lit(0x0000FFFF0000FFFF)
+    parts = hashed.groupBy(*keys, "part").agg(F.count("h1").alias("terms"), *[
+        F.sum(F.shiftright(name[:2], int(name[3:])).bitwiseAND(lanes)).alias(name) for name in names])
+    counted = parts.groupBy(*keys).agg(
+        F.sum("terms").alias("terms"),
+        *[F.sum(F.col(name).bitwiseAND(pairs)).alias(f"{name}_0") for name in names],
+        *[F.sum(F.shiftright(name, 16).bitwiseAND(pairs)).alias(f"{name}_16") for name in names])
 
     def half(name: str) -> Column:
         bits = []
-        for bit in range(32):
-            votes = F.col(f"{name}_{bit}")
-            low, high = votes.bitwiseAND(F.lit(0xFFFFFFFF)), F.shiftright(votes, 32)
-            bits.append(F.when(2 * low > F.col("terms"), F.lit(1 << bit)).otherwise(F.lit(0).cast("long")))
-            value = (1 << (bit + 32)) - (1 << 64 if bit == 31 else 0)
-            bits.append(F.when(2 * high > F.col("terms"), F.lit(value).cast("long"))
+        for bit in range(64):
+            pair = F.col(f"{name}_{bit % 16}_{bit % 32 // 16 * 16}")
+            votes = F.shiftrightunsigned(pair, 32) if bit >= 32 else pair.bitwiseAND(F.lit(0xFFFFFFFF))
+            value = 1 << bit if bit < 63 else -(1 << 63)
+            bits.append(F.when(2 * votes > F.col("terms"), F.lit(value).cast("long"))
                         .otherwise(F.lit(0).cast("long")))
         return reduce(Column.bitwiseOR, bits)
 
