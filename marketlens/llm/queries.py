@@ -6,10 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marketlens.llm.fingerprints import fingerprint_report
 from marketlens.llm.html_text import extract_text
+from marketlens.llm.importance import importance_sample
 from marketlens.llm.line_quality import judge_documents
 from marketlens.llm.near_duplicates import near_duplicates
+from marketlens.llm.piece_tokens import encode_documents
 from marketlens.llm.secrets import secret_report
 from marketlens.llm.source_mix import mix_sources
+from marketlens.llm.token_files import read_tokens, write_tokens
 from marketlens.llm.warc_files import read_archives, write_archives
 from marketlens.session import new_work_dir
 
@@ -59,3 +62,19 @@ def document_fingerprints(spark: SparkSession, root: str) -> DataFrame:
 def document_mix(spark: SparkSession, root: str) -> DataFrame:
     """How many words of each document go into a mix of all sources by weight."""
     return mix_sources(_documents(spark, root))
+
+
+def target_like_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Documents sampled for their likeness to those labelled as good."""
+    return importance_sample(_documents(spark, root), spark.read.parquet(f"{root}/labels.parquet"))
+
+
+def document_pieces(spark: SparkSession, root: str) -> DataFrame:
+    """SentencePiece ids of every document, and whether they decode to its text."""
+    return encode_documents(_documents(spark, root))
+
+
+def document_token_files(spark: SparkSession, root: str) -> DataFrame:
+    """Write all documents' token ids as Arrow files and list the documents read back."""
+    folder = _output_folder(spark, "tokens")
+    return read_tokens(write_tokens(_documents(spark, root), folder), folder)
