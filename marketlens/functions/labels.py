@@ -51,8 +51,10 @@ def price_label(price: Column) -> Column:
     The rounding works on the shortest decimal text of the double (2.675 gives
     2.68), and the text keeps at least one digit after the point (8750.0€).
     """
-    shortest = F.format_string("%s", price).try_cast("decimal(38,10)")
-    cents = F.bround(shortest, 2).cast("decimal(38,2)").cast("string")
+    text = F.format_string("%s", price)
+    # Doubles from 1e20 on have no digits after the point.
+    cents = F.coalesce(F.bround(text.try_cast("decimal(38,18)"), 2).cast("decimal(38,2)"),
+                       text.try_cast("decimal(38,2)")).cast("string")
     # 8750.00 -> 8750.0, 2.60 -> 2.6, 42.67 -> 42.67: trailing zeros go, one digit stays.
     text = F.regexp_replace(F.regexp_replace(cents, "0+$", ""), r"\.$", ".0")
     return F.when(price.isNull(), F.lit(None).cast("string")).otherwise(F.concat(text, F.lit("€")))

@@ -56,10 +56,19 @@ def parent_count_pivot(gold: DataFrame) -> DataFrame:
 
     Columns after ``date`` are the parents by descending volume. The parent
     list is bounded by the taxonomy's roots, so it is fetched to order the pivot.
+    A parent whose name an earlier column already has, whatever the case, gets a
+    number behind it, since tables can't store both.
     """
     parents = [r[PARENT] for r in parents_by_volume(gold).orderBy("rank").select(PARENT).collect()]
-    wide = gold.groupBy("date").pivot(PARENT, parents).agg(F.sum("product_id"))
-    return wide.fillna(0, subset=parents).select("date", *parents)
+    taken, counts = {"date"}, []
+    for parent in parents:
+        name, number = str(parent), 2
+        while name.lower() in taken:
+            name, number = f"{parent} ({number})", number + 1
+        taken.add(name.lower())
+        mine = F.when(F.col(PARENT).eqNullSafe(F.lit(parent)), F.col("product_id"))
+        counts.append(F.coalesce(F.sum(mine), F.lit(0)).alias(name))
+    return gold.groupBy("date").agg(*counts) if counts else gold.select("date").distinct()
 
 
 def subcategories_per_parent(gold: DataFrame, distinct: bool = False) -> DataFrame:
@@ -129,14 +138,23 @@ def category_drilldown(gold: DataFrame, parent: str = DEFAULT_PARENT, leaf: str
     rows = category_rows(gold, parent, leaf)
     if weighted:
         priced = F.col("price_mean").isNotNull()
-        weighted_sum = F.sum((F.col("price_mean") * F.col("product_id")).try_cast("decimal(38,18)"))
-        price = weighted_sum.cast("double") / F.sum(F.when(priced, F.col("product_id")))
+        value = F.col("price_mean") * F.col("product_id")
+        exact = value.try_cast("decimal(38,18)")
+        total = (F.when(F.count(exact) == F.count(value), F.sum(exact).cast("double"))
+                 .otherwise(F.sum(value)))
+        price = total / F.sum(F.when(priced, F.col("product_id")))
     else:
         price = mean_of_means(F.col("price_mean"))
     return rows.groupBy("date").agg(F.sum("product_id").alias("product_count"),
                                     price.alias("price_mean"))
 
 
+def location_daily_kpis(locations: DataFrame) -> DataFrame:
+    """Per day and location label: sightings, and the plain mean of its rows' mean prices."""
+    return locations.groupBy("date", "location_display_name").agg(
+        F.sum("product_id").alias("product_count"), mean_of_means(F.col("price_mean")).alias("price_mean"))
+
+
 # Product page ----------------------------------------------------------------
 
 def product_rows(products: DataFrame, label: str) -> DataFrame:

@@ -41,9 +41,12 @@ def in_window(df: DataFrame, day: str | dt.date, days: int = DEFAULT_WINDOW_DAYS
 
 
 def exact_mean(c: Column) -> Column:
-    """Mean of non-null values from an exact decimal sum (null when there are none)."""
-    total = F.sum(c.try_cast("decimal(24,6)")).cast("double")
-    return total / F.count(c)
+    """Mean of non-null values from an exact decimal sum (null when there are none).
+
+    Where a value is too large for the decimal, the plain mean of the doubles stands in.
+    """
+    exact = c.try_cast("decimal(24,6)")
+    return F.when(F.count(exact) == F.count(c), F.sum(exact).cast("double") / F.count(c)).otherwise(F.avg(c))
 
 
 def measures() -> list[Column]:

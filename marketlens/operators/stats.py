@@ -20,7 +20,7 @@ def value_summaries(df: DataFrame, keys: list[str], columns: list[str]) -> DataF
     (group, column, value), and the running count over the sorted distinct
     values locates the middle ranks. Output columns per input column ``c``:
     ``c_rows`` (rows, nulls included), ``c_n`` (non-null values), ``c_sum``
-    (exact decimal sum) and ``c_median`` (double, null without values).
+    (double, from an exact decimal sum where every value fits one) and ``c_median`` (double, null without values).
     """
     tagged = df.select(*keys, F.explode(F.array(*[
         F.struct(F.lit(i).alias("k"), F.col(c).cast("double").alias("v"))
@@ -42,11 +42,14 @@ def value_summaries(df: DataFrame, keys: list[str], columns: list[str]) -> DataF
     aggs = []
     for i, c in enumerate(columns):
         mine = F.col("k") == i
-        weighted = F.col("v").try_cast("decimal(24,6)") * F.col("_c")
+        exact = F.col("v").try_cast("decimal(24,6)")
+        unfit = F.count_if(mine & F.col("v").isNotNull() & exact.isNull())
+        exact_sum = F.sum(F.when(mine, exact * F.col("_c"))).cast("double")
         aggs += [
             F.sum(F.when(mine, F.col("_c"))).alias(f"{c}_rows"),
             F.sum(F.when(mine, F.col("_known"))).alias(f"{c}_n"),
-            F.sum(F.when(mine, weighted)).alias(f"{c}_sum"),
+            F.when(unfit == 0, exact_sum).otherwise(F.sum(F.when(mine, F.col("v") * F.col("_c"))))
+            .alias(f"{c}_sum"),
             ((F.max(F.when(mine & lower, F.col("v"))) + F.max(F.when(mine & upper, F.col("v")))) / 2)
             .alias(f"{c}_median"),
         ]
@@ -55,4 +58,5 @@ def value_summaries(df: DataFrame, keys: list[str], columns: list[str]) -> DataF
 
 def mean_of_means(c: Column) -> Column:
     """Plain mean of already averaged values, summed exactly so the result is reproducible."""
-    return F.sum(c.try_cast("decimal(38,18)")).cast("double") / F.count(c)
+    exact = c.try_cast("decimal(38,18)")
+    return F.when(F.count(exact) == F.count(c), F.sum(exact).cast("double") / F.count(c)).otherwise(F.avg(c))

@@ -156,6 +156,11 @@ def gold_locations(spark: SparkSession, root: str, day: str = DEFAULT_RUN_DAY) -
     return marts.gold_locations(silver(spark, root), day)
 
 
+def location_daily_kpis(spark: SparkSession, root: str, day: str = DEFAULT_RUN_DAY) -> DataFrame:
+    """Sightings and mean price per day and location, the daily total included."""
+    return kpis.location_daily_kpis(gold_locations(spark, root, day))
+
+
 def daily_market_totals(spark: SparkSession, root: str, day: str = DEFAULT_RUN_DAY) -> DataFrame:
     """All-market daily measures over the window."""
     return marts.daily_market_totals(silver(spark, root), day)
