@@ -18,6 +18,8 @@ RECOMMENDED_CONF = {
     # Category trees have no depth limit.
     "spark.sql.cteRecursionLevelLimit": "-1",
     "spark.sql.cteRecursionRowLimit": "-1",
+    # In a JSON object that repeats a key, the last value counts.
+    "spark.sql.variant.allowDuplicateKeys": "true",
     # Remove reliable-checkpoint files of small materialized tables once unused.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
@@ -46,6 +48,11 @@ def apply_session_conf(spark: SparkSession) -> None:
             spark.conf.set(key, value)
 
 
+def keep_repeated_keys(spark: SparkSession) -> None:
+    """Read JSON objects that repeat a key; Spark otherwise rejects the whole document."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for checkpoints and intermediate tables.
 

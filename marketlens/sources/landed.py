@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens import schemas
+from marketlens.session import keep_repeated_keys
 
 LANDED_TABLES = {
     "category_snapshots": schemas.CATEGORY_SNAPSHOTS,
@@ -21,6 +22,7 @@ LANDED_TABLES = {
 
 def read_landed(spark: SparkSession, root: str, name: str) -> DataFrame:
     """One landed table (``{root}/{name}.parquet``) with its declared schema."""
+    keep_repeated_keys(spark)
     return spark.read.schema(LANDED_TABLES[name]).parquet(f"{root}/{name}.parquet")
 
 

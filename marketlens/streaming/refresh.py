@@ -10,6 +10,8 @@ The landed listing tables are read as file streams. Every micro-batch
 4. with a run day, recomputes the gold category rows of the touched days that
    fall in the run day's window and replaces only those day partitions.
 
+Each call first brings stored days in line with changed categories and a moved run day.
+
 Because a day is always recomputed from all of its landed rows, the result
 does not depend on how landings are split into batches, and a page that
 failed and later landed again good restores its search. The streaming
@@ -20,7 +22,6 @@ the last committed batch, with no lost or doubled rows.
 from __future__ import annotations
 
 import datetime as dt
-import logging
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,9 +29,11 @@ from pyspark.sql import functions as F
 from marketlens import schemas
 from marketlens.functions.dates import iso_day
 from marketlens.operators import enrich, listings, marts, taxonomy
-from marketlens.sources.lake import read_layer, write_day_partitions, write_table_overwrite
+from marketlens.operators.joins import bounded_broadcast, materialize
+from marketlens.session import keep_repeated_keys
+from marketlens.sources.lake import (day_folder, existing_paths, read_layer, replace_days,
+                                     write_day_partitions, write_table_overwrite)
 
-log = logging.getLogger(__name__)
 
 def _envelope_day() -> Column:
     """The listing day of an envelope: the 'date' written in its body."""
@@ -48,14 +51,6 @@ class _Lake:
         self.gold_by_day = f"{self.root}/gold/categories_by_day"
 
 
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-
-
-def _day_folder(path: str, day: dt.date | None) -> str:
-    """The partition folder of ``day``; rows without a readable day live in the null partition."""
-    return f"{path}/date={day.isoformat() if day is not None else _NULL_PARTITION}"
-
-
 def _on_days(days: list[dt.date | None]) -> Column:
     """Rows whose date is one of ``days`` (None meaning a null date)."""
     known = [d for d in days if d is not None]
@@ -67,24 +62,13 @@ def _sorted_days(days) -> list[dt.date | None]:
     return sorted(set(days), key=lambda d: (d is None, d or dt.date.min))
 
 
-def _existing(spark: SparkSession, paths: list[str]) -> list[str]:
-    """The paths that exist, checked through the cluster's file system."""
-    jvm, conf = spark._jvm, spark._jsc.hadoopConfiguration()
-    found = []
-    for p in paths:
-        hp = jvm.org.apache.hadoop.fs.Path(p)
-        if hp.getFileSystem(conf).exists(hp):
-            found.append(p)
-    return found
-
-
 def _landed(spark: SparkSession, path: str, schema, days: list[dt.date]) -> DataFrame:
     """Rows stored so far for ``days``, read from those days' folders only.
 
     Listing just the touched partitions keeps each batch's cost independent of
     how many days and batches the landed store already holds.
     """
-    folders = _existing(spark, [_day_folder(path, d) for d in days])
+    folders = existing_paths(spark, [day_folder(path, d) for d in days])
     if not folders:
         return spark.createDataFrame([], schema)
     df = spark.read.option("basePath", path).parquet(*folders)
@@ -92,18 +76,41 @@ def _landed(spark: SparkSession, path: str, schema, days: list[dt.date]) -> Data
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
-def _replace_days(df: DataFrame, path: str, days: list[dt.date], schema) -> None:
-    """Replace the partitions of ``days``; a day left without rows gets an empty partition."""
-    df = df.persist()
-    try:
-        filled = {r["date"] for r in df.select("date").distinct().collect()}
-        write_day_partitions(df, path)
-    finally:
-        df.unpersist()
-    for day in _sorted_days(set(days) - filled):
-        log.warning("day %s has no rows after this batch; its partition is emptied", day)
-        (df.sparkSession.createDataFrame([], schema).drop("date")
-         .write.mode("overwrite").parquet(_day_folder(path, day)))
+def _refresh_days(spark: SparkSession, lake: _Lake, days: list[dt.date | None], dim: DataFrame,
+                  run_day: dt.date | None, window_days: int) -> None:
+    """Recompute silver of ``days`` from stored bronze, and the gold days that are due.
+
+    Gold is due for ``days`` in the run day's window or stored before, and for window days
+    that have silver but no gold yet because they landed outside an earlier window.
+    """
+    if days:
+        stored = _landed(spark, lake.bronze, schemas.BRONZE_PRODUCTS, days)
+        replace_days(enrich.silver_products(stored, dim), lake.silver, days)
+    window = []
+    if run_day is not None:
+        first, last = marts.window_bounds(run_day, window_days)
+        window = [first + dt.timedelta(days=i) for i in range(window_days)]
+    dated = sorted({*window, *(d for d in days if d is not None)})
+    with_silver = set(existing_paths(spark, [day_folder(lake.silver, d) for d in dated]))
+    with_gold = set(existing_paths(spark, [day_folder(lake.gold_by_day, d) for d in dated]))
+    due = [d for d in dated if (d in days and (d in window or day_folder(lake.gold_by_day, d) in with_gold))
+           or (d in window and day_folder(lake.silver, d) in with_silver
+               and day_folder(lake.gold_by_day, d) not in with_gold)]
+    if due:
+        silver = _landed(spark, lake.silver, schemas.SILVER_PRODUCTS, due)
+        replace_days(marts.gold_categories(silver, due[-1], (due[-1] - due[0]).days + 1),
+                     lake.gold_by_day, due)
+
+
+def _days_of_changed_leaves(spark: SparkSession, lake: _Lake, dim: DataFrame) -> list[dt.date | None]:
+    """Stored days with a listing whose leaf differs between the stored dimension and ``dim``."""
+    names = schemas.columns(schemas.BRONZE_CATEGORIES)
+    old = read_layer(spark, lake.categories, schemas.BRONZE_CATEGORIES, missing_ok=True)
+    new = dim.select(*names)
+    changed = materialize(new.exceptAll(old).union(old.exceptAll(new)).select("category_id").distinct())
+    bronze = read_layer(spark, lake.bronze, schemas.BRONZE_PRODUCTS, missing_ok=True)
+    return _sorted_days(r["date"] for r in bronze.join(bounded_broadcast(changed), "category_id", "left_semi")
+                        .select("date").distinct().collect())
 
 
 def _process_batch(spark: SparkSession, lake: _Lake, batch: DataFrame, batch_id: int,
@@ -123,17 +130,8 @@ def _process_batch(spark: SparkSession, lake: _Lake, batch: DataFrame, batch_id:
     all_envs = _landed(spark, lake.landed_envelopes, schemas.LANDED_ENVELOPES_BY_DAY,
                        touched).drop("date")
     bronze = listings.bronze_products(all_pages, all_envs).where(_on_days(touched))
-    _replace_days(bronze, lake.bronze, touched, schemas.BRONZE_PRODUCTS)
-    stored = _landed(spark, lake.bronze, schemas.BRONZE_PRODUCTS, touched)
-    _replace_days(enrich.silver_products(stored, dim), lake.silver, touched, schemas.SILVER_PRODUCTS)
-
-    if run_day is not None:
-        first, last = marts.window_bounds(run_day, window_days)
-        in_window = [d for d in touched if d is not None and first <= d <= last]
-        if in_window:
-            silver = _landed(spark, lake.silver, schemas.SILVER_PRODUCTS, in_window)
-            _replace_days(marts.gold_categories(silver, run_day, window_days), lake.gold_by_day,
-                          in_window, schemas.GOLD_CATEGORIES)
+    replace_days(bronze, lake.bronze, touched)
+    _refresh_days(spark, lake, touched, dim, run_day, window_days)
 
 
 def run_incremental_refresh(spark: SparkSession, pages_path: str, envelopes_path: str,
@@ -151,7 +149,11 @@ def run_incremental_refresh(spark: SparkSession, pages_path: str, envelopes_path
     """
     lake = _Lake(lake_root)
     day = marts.as_date(run_day) if run_day is not None else None
-    write_table_overwrite(taxonomy.bronze_categories(snapshots), lake.categories)
+    keep_repeated_keys(spark)
+    # The stored dimension is replaced last, so a stop in between finds the same changes again.
+    new_dim = materialize(taxonomy.bronze_categories(snapshots))
+    _refresh_days(spark, lake, _days_of_changed_leaves(spark, lake, new_dim), new_dim, day, window_days)
+    write_table_overwrite(new_dim, lake.categories)
     dim = read_layer(spark, lake.categories, schemas.BRONZE_CATEGORIES)
 
     def source(path: str, schema, kind: str) -> DataFrame:

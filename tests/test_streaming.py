@@ -29,7 +29,10 @@ def test_incremental_refresh_equals_batch(spark, tmp_path):
     cut = "2024-03-22"
     land(pages, "fetched_at", pages_dir, before=cut)
     land(envs, "landed_at", envs_dir, before=cut)
-    run_incremental_refresh(spark, pages_dir, envs_dir, snaps, lake, checkpoint, run_day=RUN_DAY,
+    # The first call knows other category names and an earlier run day.
+    renamed = snaps.withColumn("body", F.regexp_replace("body", '"name": ?"', '"name": "Old '))
+    assert renamed.exceptAll(snaps).count()
+    run_incremental_refresh(spark, pages_dir, envs_dir, renamed, lake, checkpoint, run_day="2024-03-12",
                             max_files_per_trigger=2)
     # Stop, land the rest (including late pages of earlier days), restart from the checkpoint.
     land(pages, "fetched_at", pages_dir, since=cut)
