@@ -6,12 +6,10 @@ late deliveries). For each offset only the latest landing counts. A search
 whose used landings are all good becomes one document; otherwise it is set
 aside and reported by ``failed_fetches``.
 
-Scale: the per-offset pick is an aggregate whose partial, map-side step
-collapses copies and retries before the shuffle. The de-duplicated pages are
-then exchanged once by search key for the per-search verdict (a window) and
-document assembly (an aggregate on the same partitioning). A search is
-bounded by its offsets (250 at the default request plan), so no group grows
-with the data, even for a hot leaf.
+Scale: page bodies cross the network once, by search key. The pick per offset,
+the verdict per search and document assembly all work on that partitioning and
+on one sort. A search is bounded by its offsets (250 at the default request
+plan), so no group grows with the data, even for a hot leaf.
 """
 
 from __future__ import annotations
@@ -44,27 +42,25 @@ def raw_categories(snapshots: DataFrame) -> DataFrame:
             .select("date", doc.getField("categories").alias("categories")))
 
 
+def _page_objects() -> Column:
+    """The results of a good landing (status 200, a JSON object with a search_objects array), else null."""
+    objects = F.try_variant_get(F.try_parse_json("body"), "$.search_objects", "array<variant>")
+    return F.when(F.col("status") == 200, objects)
+
+
 def used_landings(pages: DataFrame) -> DataFrame:
     """The landing used for each offset of each search, parsed, with the search's verdict.
 
-    Columns: the search key, start, status, ``objects`` (array<variant> or null),
-    ``good`` (status 200 and a JSON object body with a search_objects array)
-    and ``search_ok`` (every used landing of the search is good).
-
-    The pick is an aggregate, so copies and retries of a page collapse on the
-    map side before anything is shuffled: even a page landed millions of times
-    reaches its reducer at most once per map task. The verdict is a window on
-    the search key over the de-duplicated rows.
+    Columns: the search key, start, status, ``objects`` (array<variant>, null for a bad
+    landing), ``good`` and ``search_ok`` (every used landing of the search is good).
     """
-    latest = F.max_by(F.struct("status", "body"), F.struct("fetched_at", "page_id"))
-    objects = F.try_variant_get(F.try_parse_json("body"), "$.search_objects", "array<variant>")
+    latest = Window.partitionBy(*SEARCH_KEY, "start").orderBy(
+        F.col("fetched_at").desc(), F.col("page_id").desc())
     per_search = Window.partitionBy(*SEARCH_KEY)
-    return (pages
-            .groupBy(*SEARCH_KEY, "start").agg(latest.alias("used"))
-            .select(*SEARCH_KEY, "start", F.col("used.status").alias("status"),
-                    F.col("used.body").alias("body"))
-            .select(*SEARCH_KEY, "start", "status",
-                    F.when(F.col("status") == 200, objects).alias("objects"))
+    return (pages.select(*SEARCH_KEY, "start", "fetched_at", "page_id", "status", "body")
+            .repartition(*SEARCH_KEY)
+            .withColumn("place", F.row_number().over(latest)).where("place = 1")
+            .select(*SEARCH_KEY, "start", "status", _page_objects().alias("objects"))
             .withColumn("good", F.col("objects").isNotNull())
             .withColumn("search_ok", F.min(F.col("good").cast("int")).over(per_search) == 1))
 
@@ -96,9 +92,16 @@ def assemble_search_documents(pages: DataFrame) -> DataFrame:
 
 
 def failed_fetches(pages: DataFrame) -> DataFrame:
-    """Searches lost to a bad used landing, with the number of bad offsets and the first one."""
-    used = used_landings(pages)
-    bad = ~F.col("good")
+    """Searches lost to a bad used landing, with the number of bad offsets and the first one.
+
+    Each body is judged where it is read; only keys, status and verdict are shuffled.
+    """
+    judged = pages.select(*SEARCH_KEY, "start", "fetched_at", "page_id", "status",
+                          _page_objects().isNull().alias("bad"))
+    latest = F.max_by(F.struct("status", "bad"), F.struct("fetched_at", "page_id"))
+    used = (judged.groupBy(*SEARCH_KEY, "start").agg(latest.alias("used"))
+            .select(*SEARCH_KEY, "start", "used.*"))
+    bad = F.col("bad")
     first_bad = F.min(F.when(bad, F.struct("start", "status")))
     return (used.groupBy(*SEARCH_KEY)
             .agg(F.count_if(bad).alias("failed_pages"), first_bad.alias("first"))
@@ -128,35 +131,44 @@ def _envelope_key_leaf() -> Column:
     return F.nullif(leaf, F.lit("")).cast("long")
 
 
+def _read_envelopes(envelopes: DataFrame) -> DataFrame:
+    """Envelopes as (area_id, object_key, category_id, day, objects), each body parsed once.
+
+    A variant holds up to 128 MiB. A larger body is read by its known fields instead, and each
+    of its results becomes a variant of its own.
+    """
+    parsed = spread_objects(envelopes).select(
+        "area_id", "object_key", "body", F.try_parse_json("body").alias("v"))
+    fields = F.from_json(F.when(F.col("v").isNull(), F.col("body")),
+                         "date string, search_objects array<string>")
+    results = F.transform("fields.search_objects", lambda text: F.coalesce(
+        F.try_parse_json(text), F.parse_json(F.lit("null"))))
+    return parsed.select("area_id", "object_key", "v", fields.alias("fields")).select(
+        "area_id", "object_key", _envelope_key_leaf().alias("category_id"),
+        iso_day(F.coalesce(F.try_variant_get("v", "$.date", "string"), "fields.date")).alias("day"),
+        F.coalesce(F.try_variant_get("v", "$.search_objects", "array<variant>"), results)
+        .alias("objects"))
+
+
 def envelope_documents(envelopes: DataFrame) -> DataFrame:
     """Pre-assembled search documents as (date, area_id, category_id, object_key, objects).
 
     The date is the body's 'date'; the searched leaf is the key's file name.
     """
-    parsed = spread_objects(envelopes).select(
-        "area_id", "object_key", F.try_parse_json("body").alias("v"))
-    return parsed.select(
-        iso_day(F.try_variant_get("v", "$.date", "string")).alias("date"),
-        "area_id",
-        _envelope_key_leaf().alias("category_id"),
-        "object_key",
-        F.try_variant_get("v", "$.search_objects", "array<variant>").alias("objects"))
+    return _read_envelopes(envelopes).select(
+        F.col("day").alias("date"), "area_id", "category_id", "object_key", "objects")
 
 
 def envelope_elements(envelopes: DataFrame) -> DataFrame:
     """Result elements of envelopes as (date, area_id, search_category_id, element).
 
-    Each body is parsed once. The document date travels inside the generated
-    rows, so a filter on it is applied after the parse instead of being pushed
-    below it (which would parse every body again for each predicate).
+    The document date travels inside the generated rows, so a filter on it is applied after
+    the parse instead of being pushed below it (which would parse every body again for each
+    predicate).
     """
-    parsed = spread_objects(envelopes).select(
-        "area_id", _envelope_key_leaf().alias("search_category_id"),
-        F.try_parse_json("body").alias("v"))
-    day = iso_day(F.try_variant_get("v", "$.date", "string"))
-    items = F.transform(F.try_variant_get("v", "$.search_objects", "array<variant>"),
-                        lambda e: F.struct(day.alias("date"), e.alias("element")))
-    return (parsed.select("area_id", "search_category_id", F.inline_outer(items))
+    items = F.transform("objects", lambda e: F.struct(F.col("day").alias("date"), e.alias("element")))
+    return (_read_envelopes(envelopes)
+            .select("area_id", F.col("category_id").alias("search_category_id"), F.inline_outer(items))
             .where(F.col("element").isNotNull())
             .select("date", "area_id", "search_category_id", "element"))
 

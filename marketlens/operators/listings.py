@@ -8,9 +8,8 @@ does not fall back to ``storytelling``. Elements are parsed once into
 variants; every field is a typed ``try_variant_get`` on that value.
 
 Bronze rows are a projection of exploded documents. The only shuffles are
-those of the page pick in ``ingest.used_landings`` (a map-side-combined pick
-per offset, then one exchange by search key) and, for a coarse envelope scan,
-a round-robin spread before parsing.
+the one exchange of pages by search key in ``ingest.used_landings`` and, for a
+coarse envelope scan, a round-robin spread before parsing.
 """
 
 from __future__ import annotations

@@ -3,7 +3,8 @@
 The folder holds ``category_snapshots``, ``listing_envelopes`` and
 ``listing_pages`` as Parquet. Every query builds one lazy plan from those raw
 tables, so its work grows with them; nothing is read into the driver except
-the bounded parent list that orders the pivot's columns.
+the bounded parent list that orders the pivot's columns. Queries that need a gold
+table twice store it once in the checkpoint folder.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.operators import enrich, ingest, kpis, listings, marts, taxonomy
+from marketlens.operators.joins import materialize
 from marketlens.sources.landed import read_landed
 
 DEFAULT_RUN_DAY = "2024-03-30"
@@ -181,7 +183,7 @@ def gold_history_range(spark: SparkSession, root: str, first_run_day: str = DEFA
 
 def latest_day_category_rows(spark: SparkSession, root: str) -> DataFrame:
     """Gold category rows on the table's latest date."""
-    return kpis.latest_day_category_rows(gold(spark, root))
+    return kpis.latest_day_category_rows(materialize(gold(spark, root)))
 
 
 def category_rows(spark: SparkSession, root: str, parent: str = kpis.DEFAULT_PARENT,
@@ -197,7 +199,7 @@ def parent_daily_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def parent_count_pivot(spark: SparkSession, root: str) -> DataFrame:
     """Day x parent matrix of sightings, parents by descending volume."""
-    return kpis.parent_count_pivot(gold(spark, root))
+    return kpis.parent_count_pivot(materialize(gold(spark, root)))
 
 
 def parents_by_volume(spark: SparkSession, root: str) -> DataFrame:
@@ -217,12 +219,12 @@ def subcategories_per_parent_distinct(spark: SparkSession, root: str) -> DataFra
 
 def latest_parent_counts(spark: SparkSession, root: str) -> DataFrame:
     """Sightings per parent on the latest day."""
-    return kpis.latest_parent_counts(gold(spark, root))
+    return kpis.latest_parent_counts(materialize(gold(spark, root)))
 
 
 def top_parent_by_count(spark: SparkSession, root: str) -> DataFrame:
     """The parent with the most sightings on the latest day."""
-    return kpis.top_parent_by_count(gold(spark, root))
+    return kpis.top_parent_by_count(materialize(gold(spark, root)))
 
 
 def parent_mean_price(spark: SparkSession, root: str) -> DataFrame:
@@ -276,6 +278,7 @@ def leaf_drilldown(spark: SparkSession, root: str, parent: str = kpis.DEFAULT_PA
     """Daily series of one leaf label; without ``leaf``, the parent's busiest label is used."""
     g = gold(spark, root)
     if leaf is None:
+        g = materialize(kpis.category_rows(g, parent))
         leaf = busiest_leaf(g, parent)
     return kpis.category_drilldown(g, parent, leaf)
 
@@ -294,6 +297,7 @@ def product_rows(spark: SparkSession, root: str, label: str | None = None) -> Da
     """Rows of one product label; without ``label``, the most-sighted label is used."""
     p = products(spark, root)
     if label is None:
+        p = materialize(p)
         label = busiest_product(p)
     return kpis.product_rows(p, label)
 

@@ -10,6 +10,7 @@ from marketlens.session import RECOMMENDED_CONF
 def spark():
     builder = (SparkSession.builder.master("local[4]").appName("marketlens-tests")
                .config("spark.sql.shuffle.partitions", "8")
+               .config("spark.driver.memory", "6g")
                .config("spark.ui.enabled", "false")
                .config("spark.ui.showConsoleProgress", "false")
                .config("spark.checkpoint.dir", tempfile.mkdtemp(prefix="marketlens-tests-ck-")))

@@ -1,4 +1,4 @@
-"""Very large prices, exact price labels, and parent names that make awkward columns."""
+"""Very large prices and bodies, exact price labels, and parent names that make awkward columns."""
 
 from __future__ import annotations
 
@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from marketlens.functions.labels import price_label
 from marketlens.operators import kpis
+from marketlens.operators.ingest import envelope_elements
 from marketlens.operators.marts import exact_mean
 from marketlens.operators.stats import value_summaries
 
@@ -39,3 +40,18 @@ def test_location_kpis_sum_sightings_and_average_means(spark):
         "date string, location_display_name string, product_id long, price_mean double")
     got = sorted(tuple(r) for r in kpis.location_daily_kpis(locations).collect())
     assert got == [("2024-03-01", "A (ES)", 7, 15.0), ("2024-03-01", "a (ES)", 1, None)]
+
+
+def test_envelopes_beyond_the_variant_limit_keep_their_listings(spark):
+    # Made-up listings: 1,400 descriptions of 100,000 characters are more than 128 MiB.
+    listing = F.format_string('{"id": "%s", "content": {"price": 1.5, "description": "%s"}}',
+                              F.col("id"), F.repeat(F.lit("x"), F.lit(100_000)))
+    body = F.concat(F.lit('{"date": "2024-03-01", "search_objects": [null, '),
+                    F.array_join(F.collect_list(listing), ","), F.lit("]}"))
+    envelopes = spark.range(1400).agg(body.alias("body")).select(
+        F.lit(1).alias("area_id"), F.lit("a/7.json").alias("object_key"), "body")
+    rows = envelope_elements(envelopes).select(
+        F.col("date").cast("string").alias("date"), "search_category_id",
+        F.try_variant_get("element", "$.content.price", "double").alias("price"))
+    got = {tuple(r) for r in rows.groupBy("date", "search_category_id", "price").count().collect()}
+    assert got == {("2024-03-01", 7, 1.5, 1400), ("2024-03-01", 7, None, 1)}

@@ -1,4 +1,4 @@
-"""Plan checks: pushed-down window filters, a broadcast dimension, map-side page dedupe, no Python."""
+"""Plan checks: pushed-down window filters, a broadcast dimension, one exchange of page bodies, no Python."""
 
 from __future__ import annotations
 
@@ -40,11 +40,15 @@ def test_window_filter_reaches_the_pages_scan(spark, root):
     assert scan and "PushedFilters" in scan[0] and "date" in scan[0].split("PushedFilters")[1]
 
 
-def test_page_copies_collapse_before_the_shuffle(spark, root):
+def test_page_bodies_are_shuffled_once(spark, root):
     plan = plan_text(catalog.bronze_products(spark, root))
-    # A partial (map-side) pick per offset, then one exchange per key: offset, then search.
-    assert "partial_max_by" in plan
-    assert plan.count("hashpartitioning(date") == 2
+    assert plan.count("hashpartitioning(date") == 1
+
+
+def test_failed_fetches_shuffle_no_bodies(spark, root):
+    text = formatted(catalog.failed_fetch_report(spark, root))
+    exchanges = [b for b in text.split("\n\n") if ") Exchange" in b]
+    assert exchanges and not any("body" in b for b in exchanges)
 
 
 def test_gold_reads_only_needed_columns(spark, root):
