@@ -17,6 +17,9 @@ from marketlens.llm.source_mix import mix_sources
 from marketlens.operators.joins import bounded_broadcast, materialize
 from marketlens.session import new_work_dir
 
+# Share of five-word shingles from which two documents count as copies of one.
+MIN_SIMILARITY_PCT = 80
+
 
 def _keyed(docs: DataFrame) -> DataFrame:
     """Each document as ``row``, with the ``key`` that tells it from others."""
@@ -37,7 +40,7 @@ def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     id, source and text one stays. Documents without words are no one's duplicates.
     """
     rows = _keyed(docs)
-    groups = near_duplicates(rows.select(F.col("key").alias("doc_id"), "row.text"))
+    groups = near_duplicates(rows.select(F.col("key").alias("doc_id"), "row.text"), MIN_SIMILARITY_PCT)
     groups = groups.groupBy(F.col("doc_id").alias("key")).agg(
         F.first("component_id").alias("component"), F.count("*").alias("copies"))
     ids = rows.select("key", F.col("row.doc_id").alias("doc_id"))

@@ -16,12 +16,13 @@ Pairs stay few on every input:
   member outside the first pivot's component, until a round of stars adds no link.
 
 Every candidate is confirmed on the full sets. With 32 bands of 4, two sets with a
-similarity of 0.85 miss every bucket with a probability below 1e-10.
+similarity of 0.85 miss every bucket with a probability below 1e-10, and two with 0.8 below 1e-7.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -105,7 +106,8 @@ def _set_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                          names=["doc_id", "shingles"])
 
 
-def _linked_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _linked_batches(batches: Iterator[pa.RecordBatch],
+                    min_similarity_pct: int) -> Iterator[pa.RecordBatch]:
     for batch in in_slices(batches, 2):
         keep = []
         for left, right in zip(batch.column(2), batch.column(3)):
@@ -114,11 +116,11 @@ def _linked_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             at = np.searchsorted(y, x)
             at[at == len(y)] = 0
             common = int(np.count_nonzero(y[at] == x))
-            keep.append(100 * common >= MIN_SIMILARITY_PCT * (len(x) + len(y) - common))
+            keep.append(100 * common >= min_similarity_pct * (len(x) + len(y) - common))
         yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
 
 
-def _confirm(documents: DataFrame, pairs: DataFrame) -> DataFrame:
+def _confirm(documents: DataFrame, pairs: DataFrame, min_similarity_pct: int) -> DataFrame:
     """The pairs (a, b) whose full shingle sets are similar enough."""
     pairs = materialize(pairs)
     ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
@@ -127,7 +129,8 @@ def _confirm(documents: DataFrame, pairs: DataFrame) -> DataFrame:
     left = sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("set_a"))
     right = sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("set_b"))
     both = pairs.join(left, "a").join(right, "b").select("a", "b", "set_a", "set_b")
-    return materialize(both.mapInArrow(_linked_batches, "a long, b long"))
+    linked = partial(_linked_batches, min_similarity_pct=min_similarity_pct)
+    return materialize(both.mapInArrow(linked, "a long, b long"))
 
 
 def _pivot() -> Column:
@@ -135,7 +138,8 @@ def _pivot() -> Column:
     return F.max(F.struct("met", (-F.col("doc_id")).alias("order"), "doc_id", "size", "component"))
 
 
-def _star_pairs(members: DataFrame, centers: DataFrame | None = None) -> DataFrame:
+def _star_pairs(members: DataFrame, min_similarity_pct: int,
+                centers: DataFrame | None = None) -> DataFrame:
     """Pairs (a, b) of each bucket's pivot with the members outside its component.
 
     The pivot is taken from ``centers``, by default all members. Pairs whose set sizes alone
@@ -145,15 +149,16 @@ def _star_pairs(members: DataFrame, centers: DataFrame | None = None) -> DataFra
     return (members.join(pivots, "band")
             .where(F.col("component") != F.col("pivot.component"))
             .where(100 * F.least("size", "pivot.size")
-                   >= MIN_SIMILARITY_PCT * F.greatest("size", "pivot.size"))
+                   >= min_similarity_pct * F.greatest("size", "pivot.size"))
             .select(F.least("doc_id", "pivot.doc_id").alias("a"),
                     F.greatest("doc_id", "pivot.doc_id").alias("b")).distinct())
 
 
-def near_duplicates(documents: DataFrame) -> DataFrame:
+def near_duplicates(documents: DataFrame, min_similarity_pct: int = MIN_SIMILARITY_PCT) -> DataFrame:
     """(doc_id, n_shingles, component_id, kept) for each document.
 
-    ``component_id`` is the smallest doc_id reachable over links of 85% similarity or more;
+    ``component_id`` is the smallest doc_id reachable over links of ``min_similarity_pct``
+    or more (the bands are made for 80 and up);
     ``kept`` marks that document. Texts are compared by words with A-Z lower-cased. A
     document with fewer than five words has its whole word sequence as one shingle; one
     without words or text has none, links with nothing and is kept. Every input row gives one
@@ -174,7 +179,8 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     met = shared.groupBy("doc_id").agg(F.sum("n").alias("met"))
     shared = materialize(shared.drop("n").join(met, "doc_id"))
 
-    links = _confirm(documents, _star_pairs(shared.withColumn("component", F.col("doc_id"))))
+    links = _confirm(documents, _star_pairs(shared.withColumn("component", F.col("doc_id")),
+                                         min_similarity_pct), min_similarity_pct)
     found = connected_components(links)
     tried = links.limit(0)
     while True:
@@ -183,8 +189,9 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
             .withColumn("component", F.coalesce("component", "doc_id")))
         centers = labelled.groupBy("band").agg(_pivot()["component"].alias("center"))
         outside = labelled.join(centers, "band").where("component <> center")
-        pairs = materialize(_star_pairs(labelled, outside).join(tried, ["a", "b"], "left_anti"))
-        more = _confirm(documents, pairs)
+        pairs = materialize(_star_pairs(labelled, min_similarity_pct, outside)
+                            .join(tried, ["a", "b"], "left_anti"))
+        more = _confirm(documents, pairs, min_similarity_pct)
         if more.isEmpty():
             break
         links, tried = links.union(more), tried.union(pairs)
