@@ -8,12 +8,14 @@ document. Four bins make a band, and documents that agree on a band share a buck
 Pairs stay few on every input:
 
 * Documents with equal sets form one class at once; only its smallest document goes on.
-* Each bucket is a star: members are compared with one pivot, never with each other. The
-  pivot is the member that meets the most documents over all its buckets, so for a group of
-  edited copies it is the text they all derive from.
-* A star can miss a link between two members that both differ from the pivot. So buckets
-  whose members still lie in several components get another star, around the best-met
+* Each bucket starts as a star: members are compared with one pivot. The pivot is the member
+  that meets the most documents over all its buckets, so for a group of edited copies it is
+  the text they all derive from.
+* Buckets whose members still lie in several components get another star, around the best-met
   member outside the first pivot's component, until a round of stars adds no link.
+* A star can miss a link between two members that both differ from the pivot. So at last all
+  members of a bucket that are still in different components are compared with each other:
+  first by two bits of each bin, and only likely pairs by their sets.
 
 Every candidate is confirmed on the full sets. With 32 bands of 4, two sets with a
 similarity of 0.85 miss every bucket with a probability below 1e-10, and two with 0.8 below 1e-7.
@@ -59,8 +61,8 @@ def densify(minima: np.ndarray, filled: np.ndarray) -> np.ndarray:
     return out
 
 
-def band_hashes(values: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """One row of band hashes per set, from sorted set hashes laid one after the other."""
+def signatures(values: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """One row of bins per set, from sorted set hashes laid one after the other."""
     owner = np.repeat(np.arange(len(counts)), counts)
     cell = owner * BINS + (values >> _BIN_SHIFT).astype(np.int64)
     first = np.ones(len(cell), bool)
@@ -68,14 +70,25 @@ def band_hashes(values: np.ndarray, counts: np.ndarray) -> np.ndarray:
     minima = np.zeros(len(counts) * BINS, np.uint64)
     filled = np.zeros(len(counts) * BINS, bool)
     minima[cell[first]], filled[cell[first]] = values[first], True
-    full = densify(minima.reshape(-1, BINS), filled.reshape(-1, BINS))
-    bands = full.reshape(len(counts), -1, ROWS_PER_BAND)
+    return densify(minima.reshape(-1, BINS), filled.reshape(-1, BINS))
+
+
+def band_hashes(bins: np.ndarray) -> np.ndarray:
+    """One row of band hashes per row of bins."""
+    bands = bins.reshape(len(bins), -1, ROWS_PER_BAND)
     out = np.zeros(bands.shape[:2], np.uint64)
     for row in range(ROWS_PER_BAND):
         out = mix(out ^ bands[:, :, row], seed=row)
     return mix(out + np.arange(out.shape[1], dtype=np.uint64))
 
 
+def bin_marks(bins: np.ndarray) -> np.ndarray:
+    """Two bits of each bin, 32 bins to a long."""
+    shifts = np.arange(0, 64, 2, dtype=np.uint64)
+    bits = (mix(bins, seed=ROWS_PER_BAND) & np.uint64(3)).reshape(len(bins), -1, len(shifts))
+    return np.bitwise_or.reduce(bits << shifts, axis=2)
+
+
 def _sums(values: np.ndarray, counts: np.ndarray, seed: int) -> np.ndarray:
     totals = np.zeros(len(values) + 1, np.uint64)
     np.cumsum(mix(values, seed), out=totals[1:])
@@ -86,13 +99,14 @@ def _sums(values: np.ndarray, counts: np.ndarray, seed: int) -> np.ndarray:
 def _sketch_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in in_slices(batches, 1):
         values, counts = shingle_sets(batch.column(1))
-        bands = band_hashes(values, counts).view(np.int64)
-        offsets = np.arange(len(counts) + 1, dtype=np.int32) * bands.shape[1]
+        bins = signatures(values, counts)
+        lists = [pa.ListArray.from_arrays(
+            pa.array(np.arange(len(counts) + 1, dtype=np.int32) * hashes.shape[1]),
+            pa.array(hashes.view(np.int64).ravel())) for hashes in (band_hashes(bins), bin_marks(bins))]
         yield pa.RecordBatch.from_arrays(
             [batch.column(0), pa.array(counts.astype(np.int64)), pa.array(_sums(values, counts, 1)),
-             pa.array(_sums(values, counts, 2)),
-             pa.ListArray.from_arrays(pa.array(offsets), pa.array(bands.ravel()))],
-            names=["doc_id", "n_shingles", "key1", "key2", "bands"])
+             pa.array(_sums(values, counts, 2)), *lists],
+            names=["doc_id", "n_shingles", "key1", "key2", "bands", "marks"])
 
 
 def _set_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -154,6 +168,27 @@ def _star_pairs(members: DataFrame, min_similarity_pct: int,
                     F.greatest("doc_id", "pivot.doc_id").alias("b")).distinct())
 
 
+def _likely_pairs(members: DataFrame, marks: DataFrame, min_similarity_pct: int) -> DataFrame:
+    """Pairs (a, b) that share a bucket but no component, and may be similar enough.
+
+    Bins differ in their two bits with 3/4 of the probability that they differ. A pair is left
+    out when this happens in six standard deviations more bins than at the least similarity.
+    """
+    split = (members.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+             .where("low < high").select("band"))
+    members = members.join(split, "band").select("band", "doc_id", "size", "component").join(marks, "doc_id")
+    differ = 0.75 * (1 - min_similarity_pct / 100)
+    most = BINS * differ + 6 * (BINS * differ * (1 - differ)) ** 0.5
+    different = " + ".join(
+        f"bit_count(((a.marks[{i}] ^ b.marks[{i}]) | shiftrightunsigned(a.marks[{i}] ^ b.marks[{i}], 1))"
+        f" & {0x5555555555555555}L)" for i in range(BINS // 32))
+    return members.alias("a").join(members.alias("b"), F.expr(f"""
+        a.band = b.band and a.doc_id < b.doc_id and a.component <> b.component
+        and 100 * least(a.size, b.size) >= {min_similarity_pct} * greatest(a.size, b.size)
+        and {different} <= {most}""")).select(
+            F.col("a.doc_id").alias("a"), F.col("b.doc_id").alias("b")).distinct()
+
+
 def near_duplicates(documents: DataFrame, min_similarity_pct: int = MIN_SIMILARITY_PCT) -> DataFrame:
     """(doc_id, n_shingles, component_id, kept) for each document.
 
@@ -168,7 +203,7 @@ def near_duplicates(documents: DataFrame, min_similarity_pct: int = MIN_SIMILARI
     documents = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     sketches = materialize(documents.mapInArrow(
         _sketch_batches,
-        "doc_id long, n_shingles long, key1 long, key2 long, bands array<long>"))
+        "doc_id long, n_shingles long, key1 long, key2 long, bands array<long>, marks array<long>"))
     same_set = ["n_shingles", "key1", "key2"]
     classes = (sketches.where("n_shingles > 0").groupBy(*same_set)
                .agg(F.min("doc_id").alias("class_id")))
@@ -196,6 +231,11 @@ def near_duplicates(documents: DataFrame, min_similarity_pct: int = MIN_SIMILARI
             break
         links, tried = links.union(more), tried.union(pairs)
         found = connected_components(links)
+    pairs = _likely_pairs(labelled, sketches.select("doc_id", "marks").dropDuplicates(["doc_id"]),
+                          min_similarity_pct).join(tried, ["a", "b"], "left_anti")
+    more = _confirm(documents, pairs, min_similarity_pct)
+    if not more.isEmpty():
+        found = connected_components(links.union(more))
 
     named = (classes.join(found, classes["class_id"] == found["node"], "left")
              .select(*same_set, F.coalesce("component", "class_id").alias("component")))
