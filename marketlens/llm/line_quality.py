@@ -33,6 +33,8 @@ BOILERPLATE = (
     "accept all cookies", "enable javascript", "sign up for our newsletter", "subscribe to our",
     "click here to",
 )
+# A line fails with up to this many words per phrase in it; in longer text a phrase is a mention.
+MAX_WORDS_PER_PHRASE = 25
 # Signs that stand between the items of a menu or a path, with a space on each side.
 SEPARATORS = "|>»·•/"
 
@@ -44,9 +46,11 @@ def _line_passes(line: Column) -> Column:
     passes = ((F.regexp_count(line, F.lit(f"[{SYMBOLS}]|!!")) <= allowed)
               & (F.regexp_count(line, F.lit(f" [{SEPARATORS}] ")) <= allowed))
     lowered = F.lower(line)
+    clean = F.lit(True)
     for phrase in BOILERPLATE:
-        passes &= ~F.contains(lowered, F.lit(phrase))
-    return passes
+        clean &= ~F.contains(lowered, F.lit(phrase))
+    phrases = F.regexp_count(lowered, F.lit("|".join(BOILERPLATE)))
+    return passes & (clean | (1 + spaces > MAX_WORDS_PER_PHRASE * phrases))
 
 
 def _judged(documents: DataFrame) -> DataFrame:
