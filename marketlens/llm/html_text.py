@@ -30,16 +30,23 @@ FURNITURE_NAMES = frozenset(
     "complementary consent contentinfo cookie cookies disqus footer gdpr masthead menu modal nav navbar "
     "navigation newsletter notice notices pagination popup promo promoted related replies respond search "
     "share sharing sidebar social sponsor sponsored subscribe toolbar widget".split())
+# A name with one of these words tells how a page is laid out: "has-sidebar" is no sidebar.
+LAYOUT_NAMES = frozenset("has is layout no with without".split())
 _CLOSES_PARAGRAPH = BLOCKS - {"body", "td", "th", "tr", "tbody", "thead", "tfoot"}
 SMOOTHING_LINES = 1.0
 THRESHOLD = 0.5
 
 
 class _Lines(HTMLParser):
-    """Collects [text parts, tags, inside a region, is furniture] for each line of a page."""
+    """Collects [text parts, tags, inside a region, is furniture] for each line of a page.
 
-    def __init__(self) -> None:
+    With ``unwrap``, a region counts as content inside a form or an element named like furniture.
+    ``wrapped`` tells whether the page has such a region.
+    """
+
+    def __init__(self, unwrap: bool = False) -> None:
         super().__init__(convert_charrefs=True)
+        self.unwrap, self.wrapped = unwrap, False
         self.lines = [[[], 0, False, False]]
         self.open: list[tuple[str, bool, bool]] = []  # tag, inside a region, is furniture
 
@@ -54,8 +61,13 @@ class _Lines(HTMLParser):
             self._close("p", BLOCKS)
         region, furniture = self._state()
         if tag not in VOID:
-            names = {name for key, value in attrs if key in ("class", "id", "role") and value
-                     for name in re.split(r"[^a-z]+", value.lower())}
+            names = {part for key, value in attrs if key in ("class", "id", "role") and value
+                     for name in value.lower().split()
+                     if LAYOUT_NAMES.isdisjoint(parts := re.split(r"[^a-z]+", name)) for part in parts}
+            if (furniture and not region and tag in REGIONS
+                    and all(t == "form" or t not in FURNITURE and t != "header" for t, _, _ in self.open)):
+                self.wrapped = True
+                furniture = not self.unwrap
             furniture = (furniture or tag in FURNITURE or (tag == "header" and not region)
                          or (tag not in ("body", "html") and not FURNITURE_NAMES.isdisjoint(names)))
             region = region or tag in REGIONS
@@ -99,12 +111,26 @@ def _smooth(ratios: np.ndarray) -> np.ndarray:
 
 
 def main_text(html: str | None) -> str:
-    """The page's main text: blocks in page order, joined by line feeds; empty if there is none."""
+    """The page's main text: blocks in page order, joined by line feeds; empty if there is none.
+
+    Where all regions lie in a form or an element named like furniture, that may be a wrapper
+    around the whole page or a box of teasers: the longer of the two readings is taken.
+    """
     if not html:
         return ""
     parser = _Lines()
     parser.feed(html)
     parser.close()
+    text = _content(parser)
+    if parser.wrapped and not any(region and "".join(parts).strip() for parts, _, region, _ in parser.lines):
+        parser = _Lines(unwrap=True)
+        parser.feed(html)
+        parser.close()
+        text = max(text, _content(parser), key=len)
+    return text
+
+
+def _content(parser: _Lines) -> str:
     lines = [(" ".join("".join(parts).split()), tags, region, furniture)
              for parts, tags, region, furniture in parser.lines]
     lines = [line for line in lines if line[0] or line[3]]
