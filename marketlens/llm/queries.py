@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marketlens.llm.fingerprints import fingerprint_report
 from marketlens.llm.html_text import extract_text
@@ -10,8 +11,11 @@ from marketlens.llm.importance import importance_sample
 from marketlens.llm.line_quality import judge_documents
 from marketlens.llm.near_duplicates import near_duplicates
 from marketlens.llm.piece_tokens import encode_documents
+from marketlens.llm.repeats import remove_repeats
+from marketlens.llm.search import rank_documents
 from marketlens.llm.secrets import secret_report
 from marketlens.llm.source_mix import mix_sources
+from marketlens.llm.spelling import misspelt_words, spelling_groups
 from marketlens.llm.token_files import read_tokens, write_tokens
 from marketlens.llm.warc_files import read_archives, write_archives
 from marketlens.session import new_work_dir
@@ -78,3 +82,19 @@ def document_token_files(spark: SparkSession, root: str) -> DataFrame:
     """Write all documents' token ids as Arrow files and list the documents read back."""
     folder = _output_folder(spark, "tokens")
     return read_tokens(write_tokens(_documents(spark, root), folder), folder)
+
+
+def ranked_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The ten best documents for each benchmark item."""
+    return rank_documents(_documents(spark, root), spark.read.parquet(f"{root}/benchmark.parquet"))
+
+
+def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
+    """How many words of each document stand in earlier passages, and a digest of the rest."""
+    return remove_repeats(_documents(spark, root)).select(
+        "doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def word_variants(spark: SparkSession, root: str) -> DataFrame:
+    """The frequent form behind each word of the documents that looks like a misspelling."""
+    return spelling_groups(misspelt_words(_documents(spark, root)))

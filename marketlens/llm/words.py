@@ -1,13 +1,13 @@
 """Word and shingle hashes of whole Arrow batches, computed with numpy.
 
 A word is a run of bytes other than space, tab, line feed, vertical tab, form feed and
-carriage return. All functions work on the batch's byte buffer at once, so no Python code
+carriage return, unless the caller says otherwise. All functions work on the batch's byte buffer at once, so no Python code
 runs per word.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -84,8 +84,16 @@ def _span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray,
     return mix(out)
 
 
-def word_hashes(texts: pa.Array, lower: bool = False) -> tuple[np.ndarray, np.ndarray]:
-    """(hash of every word in order, number of words of each text). A null text has none."""
+def _not_blank(data: np.ndarray) -> np.ndarray:
+    return (data != 32) & ((data < 9) | (data > 13))
+
+
+def word_hashes(texts: pa.Array, lower: bool = False,
+                in_word: Callable[[np.ndarray], np.ndarray] = _not_blank) -> tuple[np.ndarray, np.ndarray]:
+    """(hash of every word in order, number of words of each text). A null text has none.
+
+    A word is a run of bytes for which ``in_word`` is true, by default all but white space.
+    """
     texts = pc.fill_null(texts.cast(pa.large_string()), "")
     if not len(texts):
         return np.empty(0, np.uint64), np.empty(0, np.int64)
@@ -94,7 +102,7 @@ def word_hashes(texts: pa.Array, lower: bool = False) -> tuple[np.ndarray, np.nd
     offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset:texts.offset + len(texts) + 1]
     data = np.frombuffer(texts.buffers()[2], np.uint8)[offsets[0]:offsets[-1]]
     bounds = offsets - offsets[0]
-    filled = (data != 32) & ((data < 9) | (data > 13))
+    filled = in_word(data)
     begins = filled.copy()
     begins[1:] &= ~filled[:-1]
     edges = bounds[:-1][bounds[:-1] < len(data)]
