@@ -12,9 +12,10 @@ the deciding words. Then
 
 1. segments whose key occurs once in the whole corpus hold no repeats and go no further;
 2. of segments with equal words, all but the earliest are repeats as a whole;
-3. the earliest ones are compared window by window, where their key has several.
+3. the others are compared window by window.
 
-Rows shrink at each step, hot keys are spread over salts, and no group is held in memory.
+Steps 1 and 2 take one exchange of about one row for six words. Repeats within a batch are
+settled before it, and hot keys are spread over salts.
 """
 
 from __future__ import annotations
@@ -24,12 +25,12 @@ from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlens.llm.salting import join_counted
+from marketlens.llm.tables import stored
 from marketlens.llm.words import in_slices, mix, word_hashes
-from marketlens.operators.joins import materialize
 
 WINDOW_WORDS = 20
 # After three rounds the deciding words are 6 to 12 of 20: few texts share them by chance, and
@@ -37,6 +38,9 @@ WINDOW_WORDS = 20
 ROUNDS = 3
 _BASE = 0x9FB21C651E98DF25
 _START_BITS = 32
+# More segments of one batch with the same key than this are spread over salts.
+CROWD = 64
+SALTS = 256
 
 
 @lru_cache(maxsize=2)
@@ -128,18 +132,37 @@ def _runs(windows: np.ndarray, low: np.ndarray, high: np.ndarray,
 
 
 def _segment_batches(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
+    """One row per segment; ``salt`` is null where a batch has the same segment earlier.
+
+    Segments with the same key meet under salt 0. Where a batch has many of them, all but two get
+    another salt: the two tell that the key is shared.
+    """
     for batch in in_slices(batches, 2):
         words, counts = word_hashes(batch.column(2))
         first, last, low, high = segments(words, counts, width)
         ends = np.cumsum(counts)
         text = np.searchsorted(ends, first, side="right")
         ids, tags = (batch.column(i).to_numpy()[text] for i in (0, 1))
+        anchor = SpanHasher(words, seed=2)(low, high).view(np.int64)
+        segment = SpanHasher(words, seed=3)(first, last + width).view(np.int64)
+        place = tags + first - (ends - counts)[text]
+        order = np.lexsort((place, ids, segment, anchor))
+        # Equal documents count as one.
+        same = (np.diff(place[order]) == 0) & (np.diff(ids[order]) == 0)
+        order = np.delete(order, np.flatnonzero(same) + 1)
+        anchor, segment, ids, place = anchor[order], segment[order], ids[order], place[order]
+        new_key, new = np.ones((2, len(order)), bool)
+        new_key[1:] = anchor[1:] != anchor[:-1]
+        new[1:] = new_key[1:] | (segment[1:] != segment[:-1])
+        # Numbers of the segments with the same key, from 0.
+        key, met = np.cumsum(new_key) - 1, np.cumsum(new)
+        nth = met - met[new_key][key]
+        many = np.bincount(key, weights=new)[key] > CROWD
+        salt = np.where(many & (nth > 1), 1 + (segment & (SALTS - 1)), 0)
         yield pa.RecordBatch.from_arrays(
-            [pa.array(SpanHasher(words, seed=2)(low, high).view(np.int64)),
-             pa.array(SpanHasher(words, seed=3)(first, last + width).view(np.int64)),
-             pa.array(ids), pa.array(tags + first - (ends - counts)[text]),
-             pa.array((last - first + 1).astype(np.int32))],
-            names=["anchor", "segment", "doc_id", "place", "windows"])
+            [pa.array(anchor), pa.array(segment), pa.array(ids), pa.array(place),
+             pa.array((last - first + 1)[order].astype(np.int32)), pa.array(salt.astype(np.int32), mask=~new)],
+            names=["anchor", "segment", "doc_id", "place", "windows", "salt"])
 
 
 def _window_batches(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
@@ -181,18 +204,6 @@ def _kept_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
              pa.array(kept, pa.binary()).cast(pa.string())], names=["doc_id", "n_words", "n_removed", "text"])
 
 
-def _classes(places: DataFrame) -> DataFrame:
-    """The earliest place of each segment content, and how many places have it."""
-    return places.groupBy("anchor", "segment").agg(
-        F.min(F.struct("doc_id", "place")).alias("first"), F.count("*").alias("n"))
-
-
-def _later(places: DataFrame, classes: DataFrame) -> DataFrame:
-    """The places whose content also stands at an earlier one."""
-    return (join_counted(places, classes.where("n > 1"), ["anchor", "segment"], "place")
-            .where(F.struct("doc_id", "place") > F.col("first")))
-
-
 def remove_repeats(documents: DataFrame, width: int = WINDOW_WORDS) -> DataFrame:
     """(doc_id, n_words, n_removed, text): each document without passages that stand earlier.
 
@@ -205,25 +216,30 @@ def remove_repeats(documents: DataFrame, width: int = WINDOW_WORDS) -> DataFrame
     tag = F.shiftleft(F.xxhash64("text").bitwiseAND(F.lit((1 << 31) - 1)), _START_BITS)
     texts = documents.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(-(1 << 63))).alias("doc_id"),
                              tag.alias("tag"), "text")
-    places = texts.mapInArrow(partial(_segment_batches, width=width),
-                              "anchor long, segment long, doc_id long, place long, windows int")
-    shared = materialize(places.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1"))
-    places = materialize(join_counted(places, shared, ["anchor"], "place"))
-    classes = materialize(_classes(places))
-    whole = _later(places, classes).select("doc_id", "place", "windows")
-
-    several = classes.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1")
-    firsts = classes.select("anchor", "segment", "first.*")
-    unsettled = (places.join(firsts, ["anchor", "segment", "doc_id", "place"], "left_semi")
-                 .join(several, "anchor", "left_semi"))
+    places = texts.mapInArrow(
+        partial(_segment_batches, width=width),
+        "anchor long, segment long, doc_id long, place long, windows int, salt int")
+    # A segment that its own batch has earlier is settled and meets no others.
+    keys = ["anchor", "salt", F.when(F.col("salt").isNull(), F.col("place"))]
+    alike = Window.partitionBy(*keys, "segment").orderBy("doc_id", "place")
+    found = (places.withColumn("repeats", F.col("salt").isNull() | (F.rank().over(alike) > 1))
+             .withColumn("contents", F.count_if(~F.col("repeats")).over(Window.partitionBy(*keys)))
+             .where("repeats or contents > 1 or salt > 0"))
+    found = stored(found.select("anchor", "doc_id", "place", "windows", "repeats"), "repeats")
+    whole = found.where("repeats").select("doc_id", "place", "windows")
+
     in_text = [F.col("doc_id"), _tag().alias("tag")]
-    listed = unsettled.groupBy(*in_text).agg(
-        F.collect_set(F.struct("anchor", "place", "windows")).alias("parts"))
-    windows = materialize(texts.dropDuplicates(["doc_id", "tag"]).join(listed, ["doc_id", "tag"])
-                          .select("doc_id", "tag", "text", "parts")
-                          .mapInArrow(partial(_window_batches, width=width),
-                                      "anchor long, segment long, doc_id long, place long"))
-    single = _later(windows, _classes(windows)).select("doc_id", "place", F.lit(1).alias("windows"))
+    listed = (found.where("not repeats").groupBy(*in_text)
+              .agg(F.collect_set(F.struct("anchor", "place", "windows")).alias("parts")))
+    windows = stored(texts.dropDuplicates(["doc_id", "tag"]).join(listed, ["doc_id", "tag"])
+                     .select("doc_id", "tag", "text", "parts")
+                     .mapInArrow(partial(_window_batches, width=width),
+                                 "anchor long, segment long, doc_id long, place long"), "repeats")
+    earliest = stored(windows.groupBy("anchor", "segment").agg(
+        F.min(F.struct("doc_id", "place")).alias("first"), F.count("*").alias("n")).where("n > 1"), "repeats")
+    single = (join_counted(windows, earliest, ["anchor", "segment"], "place")
+              .where(F.struct("doc_id", "place") > F.col("first"))
+              .select("doc_id", "place", F.lit(1).alias("windows")))
 
     start = F.col("place").bitwiseAND(F.lit((1 << _START_BITS) - 1))
     spans = whole.union(single).groupBy(*in_text).agg(
