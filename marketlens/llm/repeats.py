@@ -220,7 +220,8 @@ def remove_repeats(documents: DataFrame, width: int = WINDOW_WORDS) -> DataFrame
         partial(_segment_batches, width=width),
         "anchor long, segment long, doc_id long, place long, windows int, salt int")
     # A segment that its own batch has earlier is settled and meets no others.
-    keys = ["anchor", "salt", F.when(F.col("salt").isNull(), F.col("place"))]
+    keys = ["anchor", "salt", "apart"]
+    places = places.withColumn("apart", F.when(F.col("salt").isNull(), F.col("place"))).repartition(*keys)
     alike = Window.partitionBy(*keys, "segment").orderBy("doc_id", "place")
     found = (places.withColumn("repeats", F.col("salt").isNull() | (F.rank().over(alike) > 1))
              .withColumn("contents", F.count_if(~F.col("repeats")).over(Window.partitionBy(*keys)))
