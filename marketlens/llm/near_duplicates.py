@@ -13,9 +13,10 @@ Pairs stay few on every input:
   the text they all derive from.
 * Buckets whose members still lie in several components get another star, around the best-met
   member outside the first pivot's component, until a round of stars adds no link.
-* A star can miss a link between two members that both differ from the pivot. So at last all
-  members of a bucket that are still in different components are compared with each other:
-  first by two bits of each bin, and only likely pairs by their sets.
+* A star can miss a link between two members that both differ from the pivot. So at last the
+  members of buckets that still hold several components meet once more, by their rarest shingles:
+  of two sets with so much in common, the first few in order of rarity share one. Texts made from one
+  template don't meet there, since what they share is frequent.
 
 Every candidate is confirmed on the full sets. With 32 bands of 4, two sets with a
 similarity of 0.85 miss every bucket with a probability below 1e-10, and two with 0.8 below 1e-7.
@@ -39,6 +40,8 @@ SHINGLE_WORDS = 5
 MIN_SIMILARITY_PCT = 85
 BINS = 128
 ROWS_PER_BAND = 4
+# Shingles are counted in this many cells, for an order of rarity that every task can hold.
+FREQUENCY_CELLS = 1 << 18
 _BIN_SHIFT = np.uint64(64 - BINS.bit_length() + 1)
 
 
@@ -82,13 +85,6 @@ def band_hashes(bins: np.ndarray) -> np.ndarray:
     return mix(out + np.arange(out.shape[1], dtype=np.uint64))
 
 
-def bin_marks(bins: np.ndarray) -> np.ndarray:
-    """Two bits of each bin, 32 bins to a long."""
-    shifts = np.arange(0, 64, 2, dtype=np.uint64)
-    bits = (mix(bins, seed=ROWS_PER_BAND) & np.uint64(3)).reshape(len(bins), -1, len(shifts))
-    return np.bitwise_or.reduce(bits << shifts, axis=2)
-
-
 def _sums(values: np.ndarray, counts: np.ndarray, seed: int) -> np.ndarray:
     totals = np.zeros(len(values) + 1, np.uint64)
     np.cumsum(mix(values, seed), out=totals[1:])
@@ -100,13 +96,13 @@ def _sketch_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     for batch in in_slices(batches, 1):
         values, counts = shingle_sets(batch.column(1))
         bins = signatures(values, counts)
-        lists = [pa.ListArray.from_arrays(
-            pa.array(np.arange(len(counts) + 1, dtype=np.int32) * hashes.shape[1]),
-            pa.array(hashes.view(np.int64).ravel())) for hashes in (band_hashes(bins), bin_marks(bins))]
+        bands = band_hashes(bins)
+        lists = pa.ListArray.from_arrays(pa.array(np.arange(len(counts) + 1, dtype=np.int32) * bands.shape[1]),
+                                         pa.array(bands.view(np.int64).ravel()))
         yield pa.RecordBatch.from_arrays(
             [batch.column(0), pa.array(counts.astype(np.int64)), pa.array(_sums(values, counts, 1)),
-             pa.array(_sums(values, counts, 2)), *lists],
-            names=["doc_id", "n_shingles", "key1", "key2", "bands", "marks"])
+             pa.array(_sums(values, counts, 2)), lists],
+            names=["doc_id", "n_shingles", "key1", "key2", "bands"])
 
 
 def _set_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -137,7 +133,7 @@ def _linked_batches(batches: Iterator[pa.RecordBatch],
 def _confirm(documents: DataFrame, pairs: DataFrame, min_similarity_pct: int) -> DataFrame:
     """The pairs (a, b) whose full shingle sets are similar enough."""
     pairs = materialize(pairs)
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    ids = pairs.select(F.col("a").alias("doc_id")).distinct().union(pairs.select("b").distinct()).distinct()
     wanted = documents.join(bounded_broadcast(ids), "doc_id", "left_semi")
     sets = materialize(wanted.mapInArrow(_set_batches, "doc_id long, shingles binary"))
     left = sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("set_a"))
@@ -168,25 +164,71 @@ def _star_pairs(members: DataFrame, min_similarity_pct: int,
                     F.greatest("doc_id", "pivot.doc_id").alias("b")).distinct())
 
 
-def _likely_pairs(members: DataFrame, marks: DataFrame, min_similarity_pct: int) -> DataFrame:
-    """Pairs (a, b) that share a bucket but no component, and may be similar enough.
+def _frequency_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How many shingles fall into each cell, one row per filled cell."""
+    totals = np.zeros(FREQUENCY_CELLS, np.int64)
+    for batch in in_slices(batches, 1):
+        totals += np.bincount(_cells(shingle_sets(batch.column(1))[0]), minlength=FREQUENCY_CELLS)
+    filled = np.flatnonzero(totals)
+    yield pa.RecordBatch.from_arrays([pa.array(filled), pa.array(totals[filled])], names=["cell", "n"])
+
+
+def _cells(shingles: np.ndarray) -> np.ndarray:
+    return (shingles % np.uint64(FREQUENCY_CELLS)).astype(np.int64)
+
 
-    Bins differ in their two bits with 3/4 of the probability that they differ. A pair is left
-    out when this happens in six standard deviations more bins than at the least similarity.
+def _rare_batches(batches: Iterator[pa.RecordBatch], frequency: np.ndarray,
+                  min_similarity_pct: int) -> Iterator[pa.RecordBatch]:
+    """The rarest shingles of each text, with the greatest size of a linked text that is no longer.
+
+    A linked text has so many of this text's shingles that the first that they share has few
+    rarer ones before it; the later its place, the shorter the linked text must be.
     """
+    for batch in in_slices(batches, 1):
+        values, counts = shingle_sets(batch.column(1))
+        owner = np.repeat(np.arange(len(counts)), counts)
+        order = np.lexsort((values, frequency[_cells(values)], owner))
+        size = counts[owner]
+        common = size - np.arange(len(values)) + np.repeat(np.cumsum(counts) - counts, counts)
+        partner = np.minimum((100 + min_similarity_pct) * common // min_similarity_pct - size, size)
+        kept = 100 * partner >= min_similarity_pct * size
+        owner = pa.array(owner[kept])
+        yield pa.RecordBatch.from_arrays(
+            [batch.column(0).take(owner), batch.column(2).take(owner), pa.array(size[kept]),
+             pa.array(values[order][kept].view(np.int64)), pa.array(common[kept]), pa.array(partner[kept])],
+            names=["doc_id", "component", "size", "shingle", "common", "partner"])
+
+
+def _rare_pairs(documents: DataFrame, members: DataFrame, min_similarity_pct: int) -> DataFrame:
+    """Pairs (a, b) of members whose buckets hold several components, that share a rare shingle."""
     split = (members.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"))
              .where("low < high").select("band"))
-    members = members.join(split, "band").select("band", "doc_id", "size", "component").join(marks, "doc_id")
-    differ = 0.75 * (1 - min_similarity_pct / 100)
-    most = BINS * differ + 6 * (BINS * differ * (1 - differ)) ** 0.5
-    different = " + ".join(
-        f"bit_count(((a.marks[{i}] ^ b.marks[{i}]) | shiftrightunsigned(a.marks[{i}] ^ b.marks[{i}], 1))"
-        f" & {0x5555555555555555}L)" for i in range(BINS // 32))
-    return members.alias("a").join(members.alias("b"), F.expr(f"""
-        a.band = b.band and a.doc_id < b.doc_id and a.component <> b.component
-        and 100 * least(a.size, b.size) >= {min_similarity_pct} * greatest(a.size, b.size)
-        and {different} <= {most}""")).select(
-            F.col("a.doc_id").alias("a"), F.col("b.doc_id").alias("b")).distinct()
+    apart = materialize(members.join(split, "band", "left_semi").select("doc_id", "component").distinct())
+    texts = documents.join(bounded_broadcast(apart), "doc_id").select("doc_id", "text", "component")
+    frequency = np.zeros(FREQUENCY_CELLS, np.int64)
+    for cell, n in (texts.mapInArrow(_frequency_batches, "cell long, n long")
+                    .groupBy("cell").agg(F.sum("n")).toLocalIterator()):
+        frequency[cell] = n
+    rare = materialize(texts.mapInArrow(
+        partial(_rare_batches, frequency=frequency, min_similarity_pct=min_similarity_pct),
+        "doc_id long, component long, size long, shingle long, common long, partner long"))
+    # Texts meet only where their sizes allow a link, so a frequent shingle brings few together.
+    longer = rare.withColumn("class", F.explode(F.sequence(
+        _size_class(F.ceil(min_similarity_pct * F.col("size") / 100)), _size_class(F.col("partner")))))
+    # With another text of its size, a set must share a shingle among these.
+    shorter = (rare.where(f"{100 + min_similarity_pct} * common >= {2 * min_similarity_pct} * size")
+               .withColumn("class", _size_class(F.col("size"))))
+    return shorter.alias("a").join(longer.alias("b"), F.expr(f"""
+        a.shingle = b.shingle and a.class = b.class and a.component <> b.component
+        and a.size <= b.partner and (a.size < b.size or a.doc_id < b.doc_id)
+        and {100 + min_similarity_pct} * a.common >= {min_similarity_pct} * (a.size + b.size)
+        and 100 * a.size >= {min_similarity_pct} * b.size""")).select(
+            F.least("a.doc_id", "b.doc_id").alias("a"), F.greatest("a.doc_id", "b.doc_id").alias("b")).distinct()
+
+
+def _size_class(size: Column) -> Column:
+    """Sizes in steps of two percent."""
+    return F.floor(50 * F.log(size)).cast("int")
 
 
 def near_duplicates(documents: DataFrame, min_similarity_pct: int = MIN_SIMILARITY_PCT) -> DataFrame:
@@ -203,7 +245,7 @@ def near_duplicates(documents: DataFrame, min_similarity_pct: int = MIN_SIMILARI
     documents = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     sketches = materialize(documents.mapInArrow(
         _sketch_batches,
-        "doc_id long, n_shingles long, key1 long, key2 long, bands array<long>, marks array<long>"))
+        "doc_id long, n_shingles long, key1 long, key2 long, bands array<long>"))
     same_set = ["n_shingles", "key1", "key2"]
     classes = (sketches.where("n_shingles > 0").groupBy(*same_set)
                .agg(F.min("doc_id").alias("class_id")))
@@ -231,8 +273,7 @@ def near_duplicates(documents: DataFrame, min_similarity_pct: int = MIN_SIMILARI
             break
         links, tried = links.union(more), tried.union(pairs)
         found = connected_components(links)
-    pairs = _likely_pairs(labelled, sketches.select("doc_id", "marks").dropDuplicates(["doc_id"]),
-                          min_similarity_pct).join(tried, ["a", "b"], "left_anti")
+    pairs = _rare_pairs(documents, labelled, min_similarity_pct).join(tried, ["a", "b"], "left_anti")
     more = _confirm(documents, pairs, min_similarity_pct)
     if not more.isEmpty():
         found = connected_components(links.union(more))
