@@ -22,6 +22,9 @@ from marketlens.functions.dates import iso_day
 from marketlens.operators.taxonomy import json_objects
 
 SEARCH_KEY = ["date", "area_id", "category_id"]
+# Bodies and results above this size are read as text, since a variant may not hold them.
+LARGE_BYTES = 64 << 20
+ANY_LENGTH = {"maxStringLen": str((1 << 31) - 1)}
 _DAY_IN_KEY = r"([0-9]{4}-[0-9]{2}-[0-9]{2})"
 
 
@@ -42,16 +45,53 @@ def raw_categories(snapshots: DataFrame) -> DataFrame:
             .select("date", doc.getField("categories").alias("categories")))
 
 
-def _page_objects() -> Column:
+def _is_large(text: Column) -> Column:
+    return F.octet_length(text) > LARGE_BYTES
+
+
+def _variant(text: Column) -> Column:
+    """JSON text as a variant; null if it is no JSON, or too large."""
+    return F.try_parse_json(F.when(~_is_large(text), text))
+
+
+def result(text: Column) -> Column:
+    """A result's JSON text as a struct (element variant, text string).
+
+    A variant holds up to 128 MiB. For a large result ``text`` keeps the whole, and ``element`` is
+    the same without its very long texts, so that it still tells which keys there are.
+    """
+    long_text = f'[^"\\\\]{{{LARGE_BYTES >> 10},}}+'
+    cut = F.regexp_replace(F.when(_is_large(text), text), long_text, "")
+    return F.struct(F.coalesce(_variant(text), F.try_parse_json(cut)).alias("element"),
+                    F.when(_is_large(text), text).alias("text"))
+
+
+def search_body(body: Column, parsed: Column) -> Column:
+    """A search's body as a struct (day, results), ``parsed`` being its variant.
+
+    ``day`` is the date written in it; ``results`` is null unless it is a JSON object with a
+    search_objects array. A large body is read by these two fields only.
+    """
+    large = F.from_json(F.when(_is_large(body), body),
+                        "date string, search_objects array<string>, _corrupt_record string", ANY_LENGTH)
+    whole = F.when(large["_corrupt_record"].isNull(), large["search_objects"])
+    results = F.transform(F.try_variant_get(parsed, "$.search_objects", "array<variant>"),
+                          lambda e: F.struct(e.alias("element"), F.lit(None).cast("string").alias("text")))
+    # A null among the results of a large body comes as a null text.
+    texts = F.transform(whole, lambda text: result(F.coalesce(text, F.lit("null"))))
+    return F.struct(iso_day(F.coalesce(F.try_variant_get(parsed, "$.date", "string"), large["date"])).alias("day"),
+                    F.coalesce(results, texts).alias("results"))
+
+
+def _page_results() -> Column:
     """The results of a good landing (status 200, a JSON object with a search_objects array), else null."""
-    objects = F.try_variant_get(F.try_parse_json("body"), "$.search_objects", "array<variant>")
-    return F.when(F.col("status") == 200, objects)
+    return F.when(F.col("status") == 200, search_body(F.col("body"), _variant(F.col("body")))["results"])
 
 
 def used_landings(pages: DataFrame) -> DataFrame:
     """The landing used for each offset of each search, parsed, with the search's verdict.
 
-    Columns: the search key, start, status, ``objects`` (array<variant>, null for a bad
+    Columns: the search key, start, status, ``objects`` (an array of ``result`` structs, null for a bad
     landing), ``good`` and ``search_ok`` (every used landing of the search is good).
     """
     latest = Window.partitionBy(*SEARCH_KEY, "start").orderBy(
@@ -60,18 +100,26 @@ def used_landings(pages: DataFrame) -> DataFrame:
     return (pages.select(*SEARCH_KEY, "start", "fetched_at", "page_id", "status", "body")
             .repartition(*SEARCH_KEY)
             .withColumn("place", F.row_number().over(latest)).where("place = 1")
-            .select(*SEARCH_KEY, "start", "status", _page_objects().alias("objects"))
+            .select(*SEARCH_KEY, "start", "status", _page_results().alias("objects"))
             .withColumn("good", F.col("objects").isNotNull())
             .withColumn("search_ok", F.min(F.col("good").cast("int")).over(per_search) == 1))
 
 
+def result_json(one: Column) -> Column:
+    """The JSON text of a result."""
+    return F.coalesce(one["text"], F.to_json(one["element"]))
+
+
 def stamp_category(objects: Column, category_id: Column) -> Column:
-    """Set every element's top-level category_id to the searched leaf; other keys stay as landed."""
-    def stamp(element: Column) -> Column:
-        fields = F.try_variant_get(element, "$", "map<string,variant>")
+    """Each result's JSON text with its top-level category_id set to the searched leaf; other keys stay as landed."""
+    def stamp(one: Column) -> Column:
+        fields = F.try_variant_get(one["element"], "$", "map<string,variant>")
         others = F.map_filter(fields, lambda k, v: k != F.lit("category_id"))
-        return F.to_json(F.map_concat(
-            others, F.create_map(F.lit("category_id"), category_id.cast("variant"))))
+        # Of a repeated key the last value counts.
+        appended = F.concat(F.regexp_replace(one["text"], r"\}\s*$", ""), F.lit(',"category_id":'),
+                            category_id.cast("string"), F.lit("}"))
+        return F.coalesce(appended, F.to_json(F.map_concat(
+            others, F.create_map(F.lit("category_id"), category_id.cast("variant")))))
     return F.transform(objects, stamp)
 
 
@@ -97,7 +145,7 @@ def failed_fetches(pages: DataFrame) -> DataFrame:
     Each body is judged where it is read; only keys, status and verdict are shuffled.
     """
     judged = pages.select(*SEARCH_KEY, "start", "fetched_at", "page_id", "status",
-                          _page_objects().isNull().alias("bad"))
+                          _page_results().isNull().alias("bad"))
     latest = F.max_by(F.struct("status", "bad"), F.struct("fetched_at", "page_id"))
     used = (judged.groupBy(*SEARCH_KEY, "start").agg(latest.alias("used"))
             .select(*SEARCH_KEY, "start", "used.*"))
@@ -126,28 +174,19 @@ def spread_objects(objects: DataFrame) -> DataFrame:
     return objects.repartition(target) if splits < target else objects
 
 
-def _envelope_key_leaf() -> Column:
+def envelope_leaf() -> Column:
+    """The searched leaf of an envelope: its key's file name."""
     leaf = F.regexp_extract(F.element_at(F.split("object_key", "/"), -1), r"^(-?[0-9]+)\.json$", 1)
     return F.nullif(leaf, F.lit("")).cast("long")
 
 
 def _read_envelopes(envelopes: DataFrame) -> DataFrame:
-    """Envelopes as (area_id, object_key, category_id, day, objects), each body parsed once.
-
-    A variant holds up to 128 MiB. A larger body is read by its known fields instead, and each
-    of its results becomes a variant of its own.
-    """
+    """Envelopes as (area_id, object_key, category_id, day, objects), each body parsed once."""
     parsed = spread_objects(envelopes).select(
-        "area_id", "object_key", "body", F.try_parse_json("body").alias("v"))
-    fields = F.from_json(F.when(F.col("v").isNull(), F.col("body")),
-                         "date string, search_objects array<string>")
-    results = F.transform("fields.search_objects", lambda text: F.coalesce(
-        F.try_parse_json(text), F.parse_json(F.lit("null"))))
-    return parsed.select("area_id", "object_key", "v", fields.alias("fields")).select(
-        "area_id", "object_key", _envelope_key_leaf().alias("category_id"),
-        iso_day(F.coalesce(F.try_variant_get("v", "$.date", "string"), "fields.date")).alias("day"),
-        F.coalesce(F.try_variant_get("v", "$.search_objects", "array<variant>"), results)
-        .alias("objects"))
+        "area_id", "object_key", "body", _variant(F.col("body")).alias("v"))
+    return (parsed.select("area_id", "object_key", search_body(F.col("body"), F.col("v")).alias("read"))
+            .select("area_id", "object_key", envelope_leaf().alias("category_id"),
+                    "read.day", F.col("read.results").alias("objects")))
 
 
 def envelope_documents(envelopes: DataFrame) -> DataFrame:
@@ -160,17 +199,18 @@ def envelope_documents(envelopes: DataFrame) -> DataFrame:
 
 
 def envelope_elements(envelopes: DataFrame) -> DataFrame:
-    """Result elements of envelopes as (date, area_id, search_category_id, element).
+    """Result elements of envelopes as (date, area_id, search_category_id, element, text).
 
     The document date travels inside the generated rows, so a filter on it is applied after
     the parse instead of being pushed below it (which would parse every body again for each
     predicate).
     """
-    items = F.transform("objects", lambda e: F.struct(F.col("day").alias("date"), e.alias("element")))
+    items = F.transform("objects", lambda one: F.struct(F.col("day").alias("date"), one["element"].alias("element"),
+                                                        one["text"].alias("text")))
     return (_read_envelopes(envelopes)
             .select("area_id", F.col("category_id").alias("search_category_id"), F.inline_outer(items))
             .where(F.col("element").isNotNull())
-            .select("date", "area_id", "search_category_id", "element"))
+            .select("date", "area_id", "search_category_id", "element", "text"))
 
 
 def raw_listings(pages: DataFrame) -> DataFrame:

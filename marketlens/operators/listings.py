@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.functions.dates import calendar_date_prefix
-from marketlens.operators.ingest import SEARCH_KEY, envelope_elements, used_landings
+from marketlens.operators.ingest import ANY_LENGTH, SEARCH_KEY, envelope_elements, result, used_landings
 
 _NUMBER_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
 
@@ -41,7 +41,7 @@ def _number(v: Column, path: str) -> Column:
 
 def search_elements(pages: DataFrame, envelopes: DataFrame) -> DataFrame:
     """Every result element of every search document, as (date, area_id, search_category_id,
-    category_id, element).
+    category_id, element, text), the last two as ``ingest.result`` gives them.
 
     Envelopes are taken as landed; page results come from good searches only,
     and their category_id is the searched leaf.
@@ -49,9 +49,9 @@ def search_elements(pages: DataFrame, envelopes: DataFrame) -> DataFrame:
     from_envelopes = envelope_elements(envelopes).withColumn(
         "category_id", F.try_variant_get("element", "$.category_id", "bigint"))
     from_pages = (used_landings(pages).where("search_ok")
-                  .select(*SEARCH_KEY, F.explode("objects").alias("element"))
+                  .select(*SEARCH_KEY, F.inline("objects"))
                   .select("date", "area_id", F.col("category_id").alias("search_category_id"),
-                          "element", "category_id"))
+                          "element", "text", "category_id"))
     return from_envelopes.unionByName(from_pages)
 
 
@@ -60,8 +60,8 @@ def document_elements(documents: DataFrame) -> DataFrame:
     return (documents
             .select("date", "area_id", F.col("category_id").alias("search_category_id"),
                     F.explode("search_objects").alias("text"))
-            .select("date", "area_id", "search_category_id",
-                    F.try_parse_json("text").alias("element"))
+            .select("date", "area_id", "search_category_id", result(F.col("text")).alias("result"))
+            .select("date", "area_id", "search_category_id", "result.*")
             .withColumn("category_id", F.try_variant_get("element", "$.category_id", "bigint")))
 
 
@@ -71,37 +71,50 @@ def listing_body(element: Column) -> Column:
                   F.try_variant_get(element, "$.content", "variant")).otherwise(element)
 
 
-def normalize_listings(elements: DataFrame, strict: bool = False) -> DataFrame:
-    """Typed bronze rows from result elements (columns of ``schemas.BRONZE_PRODUCTS``).
+# Texts of a result that is too large for a variant.
+_LISTING_TEXTS = ("user struct<id string>, creation_date string, currency string, title string, description string, "
+                  "storytelling string, web_slug string, "
+                  "location struct<country_code string, city string, postal_code string>")
+
+
+def normalize_listings(elements: DataFrame, strict: bool = False, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Typed bronze rows from result elements (columns of ``schemas.BRONZE_PRODUCTS``, then ``keep``).
 
     A missing key gives null. With ``strict`` the job fails instead on the first
     element that ``quarantine_reasons`` would report.
     """
-    with_body = elements.select("date", "category_id", "element",
+    large = F.from_json("text", f"id string, content struct<{_LISTING_TEXTS}>, {_LISTING_TEXTS}", ANY_LENGTH)
+    with_body = elements.select("date", "category_id", "element", "text", *keep, large.alias("large"),
                                 listing_body(F.col("element")).alias("b"))
     b = F.col("b")
-    product_id = _text(F.col("element"), "$.id")
+    wrapped = _present(F.col("element"), "$.content")
+
+    def text(path: str) -> Column:
+        whole = F.when(wrapped, F.col(f"large.content.{path}")).otherwise(F.col(f"large.{path}"))
+        return F.when(F.col("text").isNull(), _text(b, f"$.{path}")).otherwise(whole)
+
+    product_id = F.when(F.col("text").isNull(), _text(F.col("element"), "$.id")).otherwise(F.col("large.id"))
     if strict:
         reasons = _problems(b)
         failure = F.raise_error(F.concat(F.lit("invalid listing "), F.coalesce(product_id, F.lit("?")),
                                          F.lit(": "), F.array_join(reasons, ", ")))
         product_id = F.coalesce(F.when(F.size(reasons) > 0, failure).cast("string"), product_id)
-    description = F.when(_present(b, "$.description"), _text(b, "$.description")).otherwise(
-        _text(b, "$.storytelling"))
+    description = F.when(_present(b, "$.description"), text("description")).otherwise(text("storytelling"))
     return with_body.select(
         "date",
         product_id.alias("product_id"),
         "category_id",
-        _text(b, "$.user.id").alias("user_id"),
-        _text(b, "$.creation_date").alias("created_at"),
+        text("user.id").alias("user_id"),
+        text("creation_date").alias("created_at"),
         _number(b, "$.price").alias("price"),
-        _text(b, "$.currency").alias("currency"),
-        _text(b, "$.title").alias("title"),
+        text("currency").alias("currency"),
+        text("title").alias("title"),
         description.alias("description"),
-        _text(b, "$.web_slug").alias("web_slug"),
-        _text(b, "$.location.country_code").alias("country_code"),
-        _text(b, "$.location.city").alias("city"),
-        _text(b, "$.location.postal_code").alias("postal_code"))
+        text("web_slug").alias("web_slug"),
+        text("location.country_code").alias("country_code"),
+        text("location.city").alias("city"),
+        text("location.postal_code").alias("postal_code"),
+        *keep)
 
 
 def bronze_products(pages: DataFrame, envelopes: DataFrame, strict: bool = False) -> DataFrame:

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 
 from marketlens.functions.labels import price_label
 from marketlens.operators import kpis
-from marketlens.operators.ingest import envelope_elements
+from marketlens.operators.ingest import assemble_search_documents, envelope_elements, failed_fetches
+from marketlens.operators.listings import document_elements, normalize_listings, search_elements
 from marketlens.operators.marts import exact_mean
 from marketlens.operators.stats import value_summaries
 
@@ -55,3 +56,24 @@ def test_envelopes_beyond_the_variant_limit_keep_their_listings(spark):
         F.try_variant_get("element", "$.content.price", "double").alias("price"))
     got = {tuple(r) for r in rows.groupBy("date", "search_category_id", "price").count().collect()}
     assert got == {("2024-03-01", 7, 1.5, 1400), ("2024-03-01", 7, None, 1)}
+
+
+def test_a_result_too_large_for_a_variant_keeps_its_fields(spark, monkeypatch):
+    monkeypatch.setattr("marketlens.operators.ingest.LARGE_BYTES", 100_000)
+    # A made-up listing, landed in an envelope and on a page.
+    text = F.concat(F.lit('{"id": "big", "content": {"price": 2.5, "title": "t", "description": "'),
+                    F.repeat(F.lit("x"), F.lit(140_000)), F.lit('", "user": {"id": "u"}}}'))
+    one = spark.range(1).select(F.concat(F.lit('{"date": "2024-03-01", "search_objects": ['), text,
+                                         F.lit(', {"id": "small"}]}')).alias("body"))
+    envelopes = one.select(F.lit("a/7.json").alias("object_key"), F.lit(1).alias("area_id"), "body")
+    pages = one.select(F.lit("2024-03-02").cast("date").alias("date"), F.lit(1).alias("area_id"),
+                       F.lit(9).alias("category_id"), F.lit(0).alias("start"), F.lit(1).alias("page_id"),
+                       F.lit("2024-03-02").cast("timestamp").alias("fetched_at"), F.lit(200).alias("status"), "body")
+    columns = ["product_id", "price", "title", "user_id", F.length("description").alias("length")]
+    want = {("big", 2.5, "t", "u", 140_000), ("small", None, None, None, None)}
+    for elements in (search_elements(pages, envelopes.limit(0)), search_elements(pages.limit(0), envelopes),
+                     document_elements(assemble_search_documents(pages))):
+        assert {tuple(r) for r in normalize_listings(elements).select(*columns).collect()} == want
+    assert failed_fetches(pages).count() == 0
+    cut_short = pages.withColumn("body", F.expr("left(body, length(body) - 1)"))
+    assert failed_fetches(cut_short).count() == 1
