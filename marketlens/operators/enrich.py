@@ -26,9 +26,11 @@ def prepare_dimension(categories: DataFrame) -> DataFrame:
     return bounded_broadcast(side)
 
 
-def silver_products(bronze: DataFrame, categories: DataFrame, strict: bool = False) -> DataFrame:
+def silver_products(bronze: DataFrame, categories: DataFrame, strict: bool = False,
+                    keep: tuple[str, ...] = ()) -> DataFrame:
     """Each bronze row once per matching category version (or once, unmatched), with its age.
 
+    Columns are those of ``schemas.SILVER_PRODUCTS``, then ``keep``.
     An unreadable creation date gives a null age; with ``strict`` it fails the job.
     """
     joined = bronze.join(prepare_dimension(categories), "category_id", "left")
@@ -40,7 +42,7 @@ def silver_products(bronze: DataFrame, categories: DataFrame, strict: bool = Fal
                                          F.lit(": "), F.col("created_at")))
         age = F.coalesce(F.when(unreadable, failure).cast("long"), age)
     return joined.select(*[c for c in SILVER_COLUMNS if c != "days_since_creation"],
-                         age.alias("days_since_creation"))
+                         age.alias("days_since_creation"), *keep)
 
 
 def unmatched_category_listings(bronze: DataFrame, categories: DataFrame) -> DataFrame:

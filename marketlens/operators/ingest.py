@@ -83,6 +83,11 @@ def search_body(body: Column, parsed: Column) -> Column:
                     F.coalesce(results, texts).alias("results"))
 
 
+def envelope_day(body: Column) -> Column:
+    """The listing day of an envelope: the 'date' written in its body."""
+    return search_body(body, _variant(body))["day"]
+
+
 def _page_results() -> Column:
     """The results of a good landing (status 200, a JSON object with a search_objects array), else null."""
     return F.when(F.col("status") == 200, search_body(F.col("body"), _variant(F.col("body")))["results"])

@@ -1,18 +1,19 @@
 """Incremental refresh of bronze, silver and (optionally) gold as listing objects land.
 
-The landed listing tables are read as file streams. Every micro-batch
-
-1. stores its rows in the lake's landed store, partitioned by listing day and
-   keyed by the batch id, so a replayed batch overwrites exactly its own files;
-2. finds the listing days it touched (late landings touch their own, older day);
-3. recomputes bronze and silver for those days from everything landed so far
-   and replaces only those day partitions;
+The landed listing tables are read as file streams. Landed rows, bronze and silver are stored by
+listing day and search bucket, a hash of a search's area and leaf. Every micro-batch
+
+1. adds its rows to the landed store, keyed by the batch id, so a replayed batch overwrites
+   exactly its own files;
+2. finds the buckets it touched (late landings touch buckets of their own, older day);
+3. recomputes bronze and silver of those buckets from everything landed so far in them and
+   replaces only their files: a late page costs one bucket, not its whole day;
 4. with a run day, recomputes the gold category rows of the touched days that
    fall in the run day's window and replaces only those day partitions.
 
-Each call first brings stored days in line with changed categories and a moved run day.
+Each call first brings stored buckets in line with changed categories and a moved run day.
 
-Because a day is always recomputed from all of its landed rows, the result
+A search lies in one bucket, and a bucket is always recomputed from all of its landed rows. So the result
 does not depend on how landings are split into batches, and a page that
 failed and later landed again good restores its search. The streaming
 checkpoint is the only progress state: stopping and restarting resumes after
@@ -25,19 +26,25 @@ import datetime as dt
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from marketlens import schemas
-from marketlens.functions.dates import iso_day
 from marketlens.operators import enrich, listings, marts, taxonomy
+from marketlens.operators.ingest import envelope_day, envelope_leaf
 from marketlens.operators.joins import bounded_broadcast, materialize
 from marketlens.session import keep_repeated_keys
-from marketlens.sources.lake import (day_folder, existing_paths, read_layer, replace_days,
-                                     write_day_partitions, write_table_overwrite)
+from marketlens.sources.lake import (day_folder, existing_paths, partition_folder, read_days, read_folders,
+                                     read_layer, replace_days, replace_partitions, write_day_partitions,
+                                     write_table_overwrite)
+
+# Buckets of a day. A stored lake keeps the number that it was built with.
+SEARCH_BUCKETS = 16
+_PARTS = ("date", "bucket")
+_BUCKET = StructField("bucket", IntegerType(), True)
 
 
-def _envelope_day() -> Column:
-    """The listing day of an envelope: the 'date' written in its body."""
-    return iso_day(F.try_variant_get(F.try_parse_json("body"), "$.date", "string"))
+def _search_bucket(category_id: Column) -> Column:
+    return F.pmod(F.xxhash64("area_id", category_id), F.lit(SEARCH_BUCKETS)).cast("int").alias("bucket")
 
 
 class _Lake:
@@ -51,41 +58,29 @@ class _Lake:
         self.gold_by_day = f"{self.root}/gold/categories_by_day"
 
 
-def _on_days(days: list[dt.date | None]) -> Column:
-    """Rows whose date is one of ``days`` (None meaning a null date)."""
-    known = [d for d in days if d is not None]
-    cond = F.col("date").isin(known) if known else F.lit(False)
-    return cond | F.col("date").isNull() if None in days else cond
-
+def _sorted_parts(rows: DataFrame) -> list[tuple[dt.date | None, int]]:
+    """The (day, bucket) pairs that ``rows`` holds; a null day comes last."""
+    return sorted((tuple(r) for r in rows.select(*_PARTS).distinct().collect()),
+                  key=lambda part: (part[0] is None, part[0] or dt.date.min, part[1]))
 
-def _sorted_days(days) -> list[dt.date | None]:
-    return sorted(set(days), key=lambda d: (d is None, d or dt.date.min))
 
-
-def _landed(spark: SparkSession, path: str, schema, days: list[dt.date]) -> DataFrame:
-    """Rows stored so far for ``days``, read from those days' folders only.
-
-    Listing just the touched partitions keeps each batch's cost independent of
-    how many days and batches the landed store already holds.
-    """
-    folders = existing_paths(spark, [day_folder(path, d) for d in days])
-    if not folders:
-        return spark.createDataFrame([], schema)
-    df = spark.read.option("basePath", path).parquet(*folders)
-    # Partition values are re-typed: a folder set holding only the null day infers no type.
-    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+def _stored(spark: SparkSession, path: str, schema: StructType, parts: list[tuple]) -> DataFrame:
+    """Rows stored so far in these (day, bucket) pairs, with their bucket."""
+    return read_folders(spark, path, StructType([*schema.fields, _BUCKET]),
+                        [partition_folder(path, part, _PARTS) for part in parts])
 
 
-def _refresh_days(spark: SparkSession, lake: _Lake, days: list[dt.date | None], dim: DataFrame,
-                  run_day: dt.date | None, window_days: int) -> None:
-    """Recompute silver of ``days`` from stored bronze, and the gold days that are due.
+def _refresh_parts(spark: SparkSession, lake: _Lake, parts: list[tuple[dt.date | None, int]], dim: DataFrame,
+                   run_day: dt.date | None, window_days: int) -> None:
+    """Recompute silver of (day, bucket) pairs from stored bronze, and the gold days that are due.
 
-    Gold is due for ``days`` in the run day's window or stored before, and for window days
+    Gold is due for their days in the run day's window or stored before, and for window days
     that have silver but no gold yet because they landed outside an earlier window.
     """
-    if days:
-        stored = _landed(spark, lake.bronze, schemas.BRONZE_PRODUCTS, days)
-        replace_days(enrich.silver_products(stored, dim), lake.silver, days)
+    days = {day for day, _ in parts}
+    if parts:
+        stored = _stored(spark, lake.bronze, schemas.BRONZE_PRODUCTS, parts)
+        replace_partitions(enrich.silver_products(stored, dim, keep=("bucket",)), lake.silver, parts, _PARTS)
     window = []
     if run_day is not None:
         first, last = marts.window_bounds(run_day, window_days)
@@ -97,41 +92,42 @@ def _refresh_days(spark: SparkSession, lake: _Lake, days: list[dt.date | None],
            or (d in window and day_folder(lake.silver, d) in with_silver
                and day_folder(lake.gold_by_day, d) not in with_gold)]
     if due:
-        silver = _landed(spark, lake.silver, schemas.SILVER_PRODUCTS, due)
+        silver = read_days(spark, lake.silver, schemas.SILVER_PRODUCTS, due)
         replace_days(marts.gold_categories(silver, due[-1], (due[-1] - due[0]).days + 1),
                      lake.gold_by_day, due)
 
 
-def _days_of_changed_leaves(spark: SparkSession, lake: _Lake, dim: DataFrame) -> list[dt.date | None]:
-    """Stored days with a listing whose leaf differs between the stored dimension and ``dim``."""
+def _parts_of_changed_leaves(spark: SparkSession, lake: _Lake,
+                             dim: DataFrame) -> list[tuple[dt.date | None, int]]:
+    """Stored (day, bucket) pairs with a listing whose leaf differs between the stored dimension and ``dim``."""
     names = schemas.columns(schemas.BRONZE_CATEGORIES)
     old = read_layer(spark, lake.categories, schemas.BRONZE_CATEGORIES, missing_ok=True)
     new = dim.select(*names)
     changed = materialize(new.exceptAll(old).union(old.exceptAll(new)).select("category_id").distinct())
-    bronze = read_layer(spark, lake.bronze, schemas.BRONZE_PRODUCTS, missing_ok=True)
-    return _sorted_days(r["date"] for r in bronze.join(bounded_broadcast(changed), "category_id", "left_semi")
-                        .select("date").distinct().collect())
+    bronze = read_layer(spark, lake.bronze, StructType([*schemas.BRONZE_PRODUCTS.fields, _BUCKET]), missing_ok=True)
+    return _sorted_parts(bronze.join(bounded_broadcast(changed), "category_id", "left_semi"))
 
 
 def _process_batch(spark: SparkSession, lake: _Lake, batch: DataFrame, batch_id: int,
                    dim: DataFrame, run_day: dt.date | None, window_days: int) -> None:
-    pages = batch.where(F.col("_kind") == "page").select(*schemas.columns(schemas.LISTING_PAGES))
+    pages = batch.where(F.col("_kind") == "page").select(
+        *schemas.columns(schemas.LISTING_PAGES), _search_bucket(F.col("category_id")))
     envs = batch.where(F.col("_kind") == "envelope").select(
-        *schemas.columns(schemas.LISTING_ENVELOPES), _envelope_day().alias("date"))
+        *schemas.columns(schemas.LISTING_ENVELOPES), envelope_day(F.col("body")).alias("date"),
+        _search_bucket(envelope_leaf()))
     keyed = F.lit(batch_id).alias("batch_id")
-    write_day_partitions(pages.select("*", keyed), lake.landed_pages, ("date", "batch_id"))
-    write_day_partitions(envs.select("*", keyed), lake.landed_envelopes, ("date", "batch_id"))
+    write_day_partitions(pages.select("*", keyed), lake.landed_pages, (*_PARTS, "batch_id"))
+    write_day_partitions(envs.select("*", keyed), lake.landed_envelopes, (*_PARTS, "batch_id"))
 
-    touched = _sorted_days(r["date"] for r in pages.select("date").union(envs.select("date"))
-                           .distinct().collect())
+    touched = _sorted_parts(pages.select(*_PARTS).union(envs.select(*_PARTS)))
     if not touched:
         return
-    all_pages = _landed(spark, lake.landed_pages, schemas.LISTING_PAGES, touched)
-    all_envs = _landed(spark, lake.landed_envelopes, schemas.LANDED_ENVELOPES_BY_DAY,
-                       touched).drop("date")
-    bronze = listings.bronze_products(all_pages, all_envs).where(_on_days(touched))
-    replace_days(bronze, lake.bronze, touched)
-    _refresh_days(spark, lake, touched, dim, run_day, window_days)
+    all_pages = _stored(spark, lake.landed_pages, schemas.LISTING_PAGES, touched)
+    all_envs = _stored(spark, lake.landed_envelopes, schemas.LANDED_ENVELOPES_BY_DAY, touched)
+    elements = listings.search_elements(all_pages, all_envs).withColumn(
+        "bucket", _search_bucket(F.col("search_category_id")))
+    replace_partitions(listings.normalize_listings(elements, keep=("bucket",)), lake.bronze, touched, _PARTS)
+    _refresh_parts(spark, lake, touched, dim, run_day, window_days)
 
 
 def run_incremental_refresh(spark: SparkSession, pages_path: str, envelopes_path: str,
@@ -152,7 +148,7 @@ def run_incremental_refresh(spark: SparkSession, pages_path: str, envelopes_path
     keep_repeated_keys(spark)
     # The stored dimension is replaced last, so a stop in between finds the same changes again.
     new_dim = materialize(taxonomy.bronze_categories(snapshots))
-    _refresh_days(spark, lake, _days_of_changed_leaves(spark, lake, new_dim), new_dim, day, window_days)
+    _refresh_parts(spark, lake, _parts_of_changed_leaves(spark, lake, new_dim), new_dim, day, window_days)
     write_table_overwrite(new_dim, lake.categories)
     dim = read_layer(spark, lake.categories, schemas.BRONZE_CATEGORIES)
 

@@ -74,3 +74,29 @@ def test_envelopes_without_a_readable_date_stream_like_batch(spark, tmp_path):
     _, got = spark_rows(silver)
     _, want = spark_rows(catalog.silver_products(spark, root))
     assert len(want) == 8 and not diff_rows(got, want)
+
+
+def test_a_late_page_rewrites_its_bucket_only(spark, tmp_path):
+    root = scale_dir("sf0.001")
+    snaps = read_landed(spark, root, "category_snapshots")
+    day = read_landed(spark, root, "listing_pages").where("date = '2024-03-20'")
+    search = day.where("status = 200").select("area_id", "category_id").orderBy("area_id", "category_id").first()
+    late = day.where((F.col("area_id") == search[0]) & (F.col("category_id") == search[1]))
+    pages, envs, lake = (str(tmp_path / name) for name in ("pages", "envelopes", "lake"))
+    read_landed(spark, root, "listing_envelopes").limit(0).write.parquet(envs)
+
+    def refresh(rows):
+        rows.write.mode("append").parquet(pages)
+        silver = run_incremental_refresh(spark, pages, envs, snaps, lake, str(tmp_path / "checkpoint"))
+        files = {str(f): f.stat().st_mtime_ns for f in (tmp_path / "lake").rglob("bucket=*/*.parquet")
+                 if "/landed/" not in str(f)}
+        return silver, files
+
+    _, before = refresh(day.exceptAll(late))
+    silver, after = refresh(late)
+    changed = {file.split("/lake/")[1].rsplit("/", 1)[0] for file, _ in before.items() ^ after.items()}
+    assert len(changed) == 2 and len({folder.split("bucket=")[1] for folder in changed}) == 1
+    assert len({file.rsplit("/", 1)[0] for file in after}) > 4
+    _, got = spark_rows(silver)
+    _, want = spark_rows(catalog.silver_products(spark, root).where("date = '2024-03-20'"))
+    assert got and not diff_rows(got, want)
