@@ -144,15 +144,19 @@ def assemble_search_documents(pages: DataFrame) -> DataFrame:
                     .alias("search_objects")))
 
 
-def failed_fetches(pages: DataFrame) -> DataFrame:
-    """Searches lost to a bad used landing, with the number of bad offsets and the first one.
+def _judged_landings(pages: DataFrame) -> DataFrame:
+    """Each landing's keys, status and verdict; the body is judged where it is read and goes no further."""
+    return pages.select(*SEARCH_KEY, "start", "fetched_at", "page_id", "status",
+                        _page_results().isNull().alias("bad"))
 
-    Each body is judged where it is read; only keys, status and verdict are shuffled.
-    """
-    judged = pages.select(*SEARCH_KEY, "start", "fetched_at", "page_id", "status",
-                          _page_results().isNull().alias("bad"))
-    latest = F.max_by(F.struct("status", "bad"), F.struct("fetched_at", "page_id"))
-    used = (judged.groupBy(*SEARCH_KEY, "start").agg(latest.alias("used"))
+
+def _latest_landing() -> Column:
+    return F.max_by(F.struct("status", "bad"), F.struct("fetched_at", "page_id"))
+
+
+def failed_fetches(pages: DataFrame) -> DataFrame:
+    """Searches lost to a bad used landing, with the number of bad offsets and the first one."""
+    used = (_judged_landings(pages).groupBy(*SEARCH_KEY, "start").agg(_latest_landing().alias("used"))
             .select(*SEARCH_KEY, "start", "used.*"))
     bad = F.col("bad")
     first_bad = F.min(F.when(bad, F.struct("start", "status")))
@@ -164,6 +168,31 @@ def failed_fetches(pages: DataFrame) -> DataFrame:
                     F.col("first.status").alias("last_status")))
 
 
+def search_completeness(requests: DataFrame, pages: DataFrame) -> DataFrame:
+    """Per search, how many planned pages landed well, failed or never landed, and how many came unplanned.
+
+    Plan and landings are stacked and grouped by offset, so neither side needs the other for a
+    join, and a search found on one side only keeps its row. Offsets planned or landed several times count once; of an
+    offset's landings the latest decides.
+    """
+    landed = _judged_landings(pages).withColumn("planned", F.lit(False))
+    both = landed.unionByName(requests.select(*SEARCH_KEY, "start", F.lit(True).alias("planned")),
+                              allowMissingColumns=True)
+    offsets = (both.groupBy(*SEARCH_KEY, "start")
+               .agg(F.bool_or("planned").alias("planned"), F.bool_or(~F.col("planned")).alias("landed"),
+                    _latest_landing()["bad"].alias("bad")))
+    planned, landed, bad = F.col("planned"), F.col("landed"), F.col("bad")
+    state = (F.when(F.col("planned_pages") == 0, "unplanned")
+             .when(~F.col("any_landed"), "never landed")
+             .when(F.col("good_pages") == F.col("planned_pages"), "complete").otherwise("incomplete"))
+    return (offsets.groupBy(*SEARCH_KEY)
+            .agg(F.count_if(planned).alias("planned_pages"), F.count_if(planned & landed & ~bad).alias("good_pages"),
+                 F.count_if(planned & landed & bad).alias("failed_pages"),
+                 F.count_if(planned & ~landed).alias("missing_pages"),
+                 F.count_if(~planned).alias("unplanned_pages"), F.bool_or(landed).alias("any_landed"))
+            .withColumn("state", state).drop("any_landed"))
+
+
 def spread_objects(objects: DataFrame) -> DataFrame:
     """Round-robin landed objects over the cluster when the scan is coarser than its parallelism.
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.operators import enrich, ingest, kpis, listings, marts, taxonomy
+from marketlens.operators import enrich, history, ingest, kpis, listings, marts, taxonomy
 from marketlens.operators.joins import materialize
 from marketlens.sources.landed import read_landed
 
@@ -82,6 +82,11 @@ def failed_fetch_report(spark: SparkSession, root: str) -> DataFrame:
     return ingest.failed_fetches(pages(spark, root))
 
 
+def search_completeness_report(spark: SparkSession, root: str) -> DataFrame:
+    """Each search's planned pages against those that landed."""
+    return ingest.search_completeness(read_landed(spark, root, "page_requests"), pages(spark, root))
+
+
 # Categories ------------------------------------------------------------------
 
 def bronze_categories(spark: SparkSession, root: str) -> DataFrame:
@@ -126,6 +131,21 @@ def listing_quality_report(spark: SparkSession, root: str) -> DataFrame:
     return listings.listing_quality_report(bronze(spark, root))
 
 
+def listing_lifecycle(spark: SparkSession, root: str) -> DataFrame:
+    """When each listing was on offer, and how its price changed."""
+    return history.listing_lifecycle(bronze(spark, root))
+
+
+def category_turnover(spark: SparkSession, root: str) -> DataFrame:
+    """Listings on offer, new and gone per day and parent category."""
+    return history.category_turnover(bronze(spark, root), current_category_versions(spark, root))
+
+
+def reposted_listings(spark: SparkSession, root: str) -> DataFrame:
+    """Listings that a seller seems to have taken down and posted again."""
+    return history.reposted_listings(bronze(spark, root))
+
+
 def silver_products(spark: SparkSession, root: str) -> DataFrame:
     """Sightings with leaf name, hierarchy and age, once per leaf version."""
     return silver(spark, root)

@@ -23,6 +23,57 @@ FROM page_verdicts GROUP BY date, area_id, category_id
 HAVING count(*) FILTER (WHERE NOT good) > 0
 """
 
+SEARCH_COMPLETENESS_REPORT = """
+SELECT date, area_id, category_id, count(*) FILTER (WHERE planned) AS planned_pages,
+       count(*) FILTER (WHERE planned AND good) AS good_pages,
+       count(*) FILTER (WHERE planned AND NOT good) AS failed_pages,
+       count(*) FILTER (WHERE planned AND good IS NULL) AS missing_pages,
+       count(*) FILTER (WHERE planned IS NULL) AS unplanned_pages,
+       CASE WHEN count(planned) = 0 THEN 'unplanned' WHEN count(good) = 0 THEN 'never landed'
+            WHEN bool_and(good) FILTER (WHERE planned) AND count(*) FILTER (WHERE planned AND good IS NULL) = 0
+            THEN 'complete' ELSE 'incomplete' END AS state
+FROM (SELECT DISTINCT date, area_id, category_id, start, true AS planned FROM page_requests)
+     FULL JOIN page_verdicts USING (date, area_id, category_id, start)
+GROUP BY date, area_id, category_id
+"""
+
+LISTING_LIFECYCLE = """
+SELECT product_id, min(date) AS first_date, max(date) AS last_date, count(*) AS days_seen,
+       arg_min(price, date) AS first_price, arg_max(price, date) AS last_price,
+       count(*) FILTER (WHERE price < before) AS price_cuts, count(*) FILTER (WHERE price > before) AS price_rises
+FROM (SELECT *, last_value(price IGNORE NULLS) OVER (PARTITION BY product_id ORDER BY date
+                ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS before
+      FROM (SELECT product_id, date, min(price) AS price FROM bronze_products
+            WHERE product_id IS NOT NULL GROUP BY ALL))
+GROUP BY product_id
+"""
+
+CATEGORY_TURNOVER = """
+, seen AS (
+  SELECT DISTINCT date, product_id,
+         coalesce(split_part(category_hierarchy, ' > ', 1), '<NA>') AS category_parent_display_name
+  FROM bronze_products LEFT JOIN current_category_versions USING (category_id) WHERE product_id IS NOT NULL)
+SELECT date, category_parent_display_name, count(*) AS active_listings,
+       CASE WHEN date > (SELECT min(date) FROM seen) THEN count(*) FILTER (WHERE date = first) END AS new_listings,
+       CASE WHEN date < (SELECT max(date) FROM seen) THEN count(*) FILTER (WHERE date = last) END AS gone_listings
+FROM (SELECT *, min(date) OVER w AS first, max(date) OVER w AS last FROM seen
+      WINDOW w AS (PARTITION BY category_parent_display_name, product_id))
+GROUP BY date, category_parent_display_name
+"""
+
+REPOSTED_LISTINGS = """
+, offers AS (
+  SELECT product_id, user_id, title, min(min(date)) OVER w AS first, max(max(date)) OVER w AS last
+  FROM bronze_products WHERE product_id IS NOT NULL AND user_id IS NOT NULL AND title IS NOT NULL
+  GROUP BY product_id, user_id, title WINDOW w AS (PARTITION BY product_id))
+SELECT p.product_id, arg_min(q.product_id, (-datediff('day', DATE '2000-01-01', q.last), q.product_id))
+         AS previous_product_id,
+       any_value(p.first) AS first_date, max(q.last) AS previous_last_date,
+       min(datediff('day', q.last, p.first)) AS gap_days, count(DISTINCT q.product_id) AS earlier_postings
+FROM offers p JOIN offers q ON p.user_id = q.user_id AND p.title = q.title AND q.last < p.first
+GROUP BY p.product_id
+"""
+
 BRONZE_CATEGORIES = "SELECT * FROM bronze_categories"
 
 CURRENT_CATEGORY_VERSIONS = "SELECT * FROM current_category_versions"
@@ -346,6 +397,10 @@ QUERIES = {
     "product_price_history": PRODUCT_PRICE_HISTORY,
     "product_first_seen": PRODUCT_FIRST_SEEN,
     "product_facets": PRODUCT_FACETS,
+    "search_completeness_report": SEARCH_COMPLETENESS_REPORT,
+    "listing_lifecycle": LISTING_LIFECYCLE,
+    "category_turnover": CATEGORY_TURNOVER,
+    "reposted_listings": REPOSTED_LISTINGS,
     "daily_refresh": DAILY_REFRESH,
     "backfill_days": BACKFILL_DAYS,
     "incremental_refresh": SILVER_PRODUCTS,

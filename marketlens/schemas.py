@@ -17,7 +17,10 @@ LISTING_PAGES = _schema(("page_id", LongType()), ("area_id", LongType()), ("date
                         ("category_id", LongType()), ("start", IntegerType()),
                         ("fetched_at", TimestampType()), ("status", IntegerType()),
                         ("body", StringType()))
-# Envelopes in the incremental landed store, partitioned by the body's listing day
+PAGE_REQUESTS = _schema(("request_id", LongType()), ("area_id", LongType()), ("date", DateType()),
+                        ("category_id", LongType()), ("start", IntegerType()),
+                        ("planned_at", TimestampType()))
+# Envelopes in a landed store, partitioned by the body's listing day
 LANDED_ENVELOPES_BY_DAY = StructType(LISTING_ENVELOPES.fields + [StructField("date", DateType(), True)])
 
 # Stored raw documents

@@ -18,12 +18,13 @@ LANDED_TABLES = {
     "listing_envelopes": schemas.LISTING_ENVELOPES,
     "listing_pages": schemas.LISTING_PAGES,
 }
+STORED_TABLES = LANDED_TABLES | {"page_requests": schemas.PAGE_REQUESTS}
 
 
 def read_landed(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """One landed table (``{root}/{name}.parquet``) with its declared schema."""
+    """One landed table, or the stored request plan (``{root}/{name}.parquet``), with its declared schema."""
     keep_repeated_keys(spark)
-    return spark.read.schema(LANDED_TABLES[name]).parquet(f"{root}/{name}.parquet")
+    return spark.read.schema(STORED_TABLES[name]).parquet(f"{root}/{name}.parquet")
 
 
 def read_landed_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:

@@ -28,7 +28,9 @@ def duckdb_rows(root: str, sql: str) -> tuple[list[str], list[tuple]]:
     """Run ``sql`` in DuckDB with the landed tables of ``root`` registered as views."""
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for table in LANDED_TABLES:
+    for table in (*LANDED_TABLES, "page_requests"):
+        if not Path(root, f"{table}.parquet").exists():
+            continue
         con.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{root}/{table}.parquet')")
     rel = con.sql(sql)
     return rel.columns, rel.fetchall()
