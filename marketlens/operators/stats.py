@@ -1,10 +1,10 @@
-"""Order statistics that stay exact without holding a whole group in one buffer.
+"""Order statistics that stay exact without holding a whole group in one task.
 
 ``value_summaries`` first counts each distinct value per group (a partial
-aggregation that shrinks a hot group map-side), then finds the middle ranks
-with a running sum over the sorted distinct values. The window operator is
-sort-based and spills, so a group that holds a third of all rows costs one
-sorted pass over its distinct values rather than an in-memory array of rows.
+aggregation that shrinks a hot group map-side). A sketch of the distinct values cuts each
+group into ranges of about equal size; a small histogram of these ranges tells in which one the
+middle ranks lie, and how many values come before it. Only that range is sorted. So a task
+sorts about a ``RANGES``-th of a group's distinct values, whatever the group's share of all rows.
 """
 
 from __future__ import annotations
@@ -12,48 +12,66 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from marketlens.operators.joins import bounded_broadcast, materialize
+
+RANGES = 64
+
+
+def _matched(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
+    """Inner join on ``keys``, where nulls match each other."""
+    renamed = right.withColumnsRenamed({k: f"_{k}" for k in keys})
+    return left.join(bounded_broadcast(materialize(renamed)),
+                     [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys]).drop(*[f"_{k}" for k in keys])
+
+
+def _medians(counts: DataFrame, group: list[str]) -> DataFrame:
+    """The median of each group of a table of distinct values ``v`` and their counts ``_c``."""
+    cuts = counts.groupBy(*group).agg(
+        F.percentile_approx("v", [i / RANGES for i in range(1, RANGES)], 20 * RANGES).alias("_cuts"))
+    ranged = _matched(counts, cuts, group).withColumn(
+        "_range", F.size(F.filter("_cuts", lambda cut: cut < F.col("v")))).drop("_cuts")
+    in_order = Window.partitionBy(*group).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    before, n = F.col("_before"), F.col("_n")
+    lower, upper = F.floor((n + 1) / 2), F.floor(n / 2) + 1
+    middle = (ranged.groupBy(*group, "_range").agg(F.sum("_c").alias("_in"))
+              .withColumn("_before", F.coalesce(F.sum("_in").over(in_order), F.lit(0)))
+              .withColumn("_n", F.sum("_in").over(Window.partitionBy(*group)))
+              .where((before < upper) & (lower <= before + F.col("_in"))).drop("_in"))
+    within = Window.partitionBy(*group, "_range").orderBy("v").rowsBetween(Window.unboundedPreceding,
+                                                                         Window.currentRow)
+    upto = F.col("_upto")
+    ranked = _matched(ranged, middle, [*group, "_range"]).withColumn("_upto", before + F.sum("_c").over(within))
+
+    def at(rank: Column) -> Column:
+        return F.max(F.when((upto - F.col("_c") < rank) & (rank <= upto), F.col("v")))
+
+    return ranked.groupBy(*group).agg(((at(lower) + at(upper)) / 2).alias("_median"))
+
 
 def value_summaries(df: DataFrame, keys: list[str], columns: list[str]) -> DataFrame:
     """Per group and for every column at once: row count, non-null count, exact sum and median.
 
-    One pass over ``df``: every value is tagged with its column, counted per
-    (group, column, value), and the running count over the sorted distinct
-    values locates the middle ranks. Output columns per input column ``c``:
+    ``df`` is read once: every value is tagged with its column and counted per
+    (group, column, value). Output columns per input column ``c``:
     ``c_rows`` (rows, nulls included), ``c_n`` (non-null values), ``c_sum``
     (double, from an exact decimal sum where every value fits one) and ``c_median`` (double, null without values).
     """
     tagged = df.select(*keys, F.explode(F.array(*[
         F.struct(F.lit(i).alias("k"), F.col(c).cast("double").alias("v"))
         for i, c in enumerate(columns)])).alias("x")).select(*keys, "x.k", "x.v")
-    counts = tagged.groupBy(*keys, "k", "v").agg(F.count(F.lit(1)).alias("_c"))
-    known = F.when(F.col("v").isNotNull(), F.col("_c")).otherwise(F.lit(0))
-    group = [*keys, "k"]
-    ordered = Window.partitionBy(*group).orderBy("v").rowsBetween(Window.unboundedPreceding,
-                                                                  Window.currentRow)
-    ranked = (counts.withColumn("_known", known)
-              .withColumn("_upto", F.sum("_known").over(ordered))
-              .withColumn("_n", F.sum("_known").over(Window.partitionBy(*group))))
-
-    def holds(rank: Column) -> Column:
-        return (F.col("_upto") - F.col("_known") < rank) & (rank <= F.col("_upto"))
-
-    lower = holds(F.floor((F.col("_n") + 1) / 2))
-    upper = holds(F.floor(F.col("_n") / 2) + 1)
-    aggs = []
-    for i, c in enumerate(columns):
-        mine = F.col("k") == i
-        exact = F.col("v").try_cast("decimal(24,6)")
-        unfit = F.count_if(mine & F.col("v").isNotNull() & exact.isNull())
-        exact_sum = F.sum(F.when(mine, exact * F.col("_c"))).cast("double")
-        aggs += [
-            F.sum(F.when(mine, F.col("_c"))).alias(f"{c}_rows"),
-            F.sum(F.when(mine, F.col("_known"))).alias(f"{c}_n"),
-            F.when(unfit == 0, exact_sum).otherwise(F.sum(F.when(mine, F.col("v") * F.col("_c"))))
-            .alias(f"{c}_sum"),
-            ((F.max(F.when(mine & lower, F.col("v"))) + F.max(F.when(mine & upper, F.col("v")))) / 2)
-            .alias(f"{c}_median"),
-        ]
-    return ranked.groupBy(*keys).agg(*aggs)
+    counts = materialize(tagged.groupBy(*keys, "k", "v").agg(F.count(F.lit(1)).alias("_c")))
+    known = F.col("v").isNotNull()
+    exact = F.col("v").try_cast("decimal(24,6)")
+    total = F.when(F.count_if(known & exact.isNull()) == 0, F.sum(exact * F.col("_c")).cast("double")).otherwise(
+        F.sum(F.col("v") * F.col("_c")))
+    sums = counts.groupBy(*keys, "k").agg(F.sum("_c").alias("rows"), F.sum(F.when(known, F.col("_c")).otherwise(0)).alias("n"),
+                                          total.alias("sum"))
+    medians = _medians(counts.where(known), [*keys, "k"]).withColumnsRenamed({k: f"_{k}" for k in [*keys, "k"]})
+    both = sums.join(medians, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in [*keys, "k"]], "left")
+    return both.groupBy(*keys).agg(*[
+        F.max(F.when(F.col("k") == i, F.col(source))).alias(f"{c}_{name}")
+        for i, c in enumerate(columns)
+        for name, source in (("rows", "rows"), ("n", "n"), ("sum", "sum"), ("median", "_median"))])
 
 
 def mean_of_means(c: Column) -> Column:

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import random
+import statistics
+
 from pyspark.sql import functions as F
 
 from marketlens.functions.labels import price_label
@@ -77,3 +80,14 @@ def test_a_result_too_large_for_a_variant_keeps_its_fields(spark, monkeypatch):
     assert failed_fetches(pages).count() == 0
     cut_short = pages.withColumn("body", F.expr("left(body, length(body) - 1)"))
     assert failed_fetches(cut_short).count() == 1
+
+
+def test_medians_match_sorted_values(spark):
+    rng = random.Random(4)
+    groups = {"even": [float(rng.randrange(10**6)) for _ in range(3000)], "one": [7.0], "none": [None, None],
+              "ties": [5.0] * 500 + [1e300, -1.0, None], "skewed": [2.0 ** rng.randrange(-50, 50) for _ in range(999)],
+              None: [1.5, 2.5]}
+    df = spark.createDataFrame([(g, v) for g, values in groups.items() for v in values], "g string, v double")
+    got = {r.g: (r.v_rows, r.v_n, r.v_median) for r in value_summaries(df, ["g"], ["v"]).collect()}
+    known = {g: [v for v in values if v is not None] for g, values in groups.items()}
+    assert got == {g: (len(groups[g]), len(v), statistics.median(v) if v else None) for g, v in known.items()}
