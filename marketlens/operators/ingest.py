@@ -14,6 +14,8 @@ plan), so no group grows with the data, even for a hot leaf.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -88,6 +90,17 @@ def envelope_day(body: Column) -> Column:
     return search_body(body, _variant(body))["day"]
 
 
+def envelope_without(body: Column, unwanted: Callable[[Column], Column]) -> Column:
+    """An envelope's body without the results whose JSON text is ``unwanted``; unchanged if it has none."""
+    read = search_body(body, _variant(body))
+    texts = F.transform(read["results"], result_json)
+    kept = F.filter(texts, lambda text: ~unwanted(text))
+    rest = F.concat(F.lit('{"search_objects":['), F.array_join(kept, ","), F.lit("]"),
+                    F.coalesce(F.concat(F.lit(',"date":"'), read["day"].cast("string"), F.lit('"')), F.lit("")),
+                    F.lit("}"))
+    return F.when(F.size(kept) < F.size(texts), rest).otherwise(body)
+
+
 def _page_results() -> Column:
     """The results of a good landing (status 200, a JSON object with a search_objects array), else null."""
     return F.when(F.col("status") == 200, search_body(F.col("body"), _variant(F.col("body")))["results"])
