@@ -2,14 +2,16 @@
 
 The standard library's streaming parser turns a page into lines, one per block element. A
 line's ratio is its text length per tag; page furniture (menus, forms, adverts, comments)
-counts as nothing but tags. Gaussian smoothing lifts short lines between long ones, and the
-lines above a threshold form the content regions. An ``article`` or ``main`` element marks
-its own region: there the threshold is zero, so short articles and short paragraphs stay.
+counts as nothing but tags. Gaussian smoothing lifts short lines between long ones. Lines above a
+threshold mark the content regions, each from its first such line to its last within a stretch free of
+furniture; a region stays whole, its short lines too. An ``article`` or ``main`` element marks
+its own region: there the threshold is zero, so short articles stay.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -30,13 +32,23 @@ FURNITURE_NAMES = frozenset(
     "complementary consent contentinfo cookie cookies disqus footer gdpr masthead menu modal nav navbar "
     "navigation newsletter notice notices pagination popup promo promoted related replies respond search "
     "share sharing sidebar social sponsor sponsored subscribe toolbar widget".split())
-# A name with one of these words tells how a page is laid out: "has-sidebar" is no sidebar.
-LAYOUT_NAMES = frozenset("has is layout no with without".split())
+# Words that may stand beside them in a name: "comment-list" marks comments, "social-policy" doesn't.
+FURNITURE_PARTS = frozenset(
+    "area bar block bottom box btn button buttons container content form header icons inner item items left "
+    "links list main outer page post posts right section site top widgets wrap wrapper".split())
+# The main part of a page is never inside these, so it ends one that was left open.
+NEVER_AROUND_REGIONS = ("nav", "menu", "button", "select")
 _CLOSES_PARAGRAPH = BLOCKS - {"body", "td", "th", "tr", "tbody", "thead", "tfoot"}
 SMOOTHING_LINES = 1.0
 THRESHOLD = 0.5
 
 
+def _is_furniture(name: str) -> bool:
+    """Whether a class, id or role names page furniture."""
+    parts = set(re.findall("[a-z]+", name))
+    return not parts.isdisjoint(FURNITURE_NAMES) and parts <= FURNITURE_NAMES | FURNITURE_PARTS
+
+
 class _Lines(HTMLParser):
     """Collects [text parts, tags, inside a region, is furniture] for each line of a page.
 
@@ -49,6 +61,7 @@ class _Lines(HTMLParser):
         self.unwrap, self.wrapped = unwrap, False
         self.lines = [[[], 0, False, False]]
         self.open: list[tuple[str, bool, bool]] = []  # tag, inside a region, is furniture
+        self.open_tags: Counter[str] = Counter()
 
     def _state(self) -> tuple[bool, bool]:
         return self.open[-1][1:] if self.open else (False, False)
@@ -59,19 +72,22 @@ class _Lines(HTMLParser):
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in _CLOSES_PARAGRAPH and any(t == "p" for t, _, _ in self.open[-8:]):
             self._close("p", BLOCKS)
+        if tag in REGIONS:
+            for other in NEVER_AROUND_REGIONS:
+                self._close(other)
         region, furniture = self._state()
         if tag not in VOID:
-            names = {part for key, value in attrs if key in ("class", "id", "role") and value
-                     for name in value.lower().split()
-                     if LAYOUT_NAMES.isdisjoint(parts := re.split(r"[^a-z]+", name)) for part in parts}
+            named = any(_is_furniture(name) for key, value in attrs if key in ("class", "id", "role") and value
+                        for name in value.lower().split())
             if (furniture and not region and tag in REGIONS
                     and all(t == "form" or t not in FURNITURE and t != "header" for t, _, _ in self.open)):
                 self.wrapped = True
                 furniture = not self.unwrap
             furniture = (furniture or tag in FURNITURE or (tag == "header" and not region)
-                         or (tag not in ("body", "html") and not FURNITURE_NAMES.isdisjoint(names)))
+                         or (tag not in ("body", "html") and named))
             region = region or tag in REGIONS
             self.open.append((tag, region, furniture))
+            self.open_tags[tag] += 1
         if tag in BLOCKS:
             self._break()
         elif tag == "br":
@@ -85,8 +101,12 @@ class _Lines(HTMLParser):
         self.lines[-1][2:] = [*self._state()] if not self.lines[-1][0] else self.lines[-1][2:]
 
     def _close(self, tag: str, stop: frozenset[str] = frozenset()) -> None:
+        """End the last open ``tag`` and all within it, unless one of ``stop`` is open inside it."""
+        if not self.open_tags[tag]:
+            return
         for at in range(len(self.open) - 1, -1, -1):
             if self.open[at][0] == tag:
+                self.open_tags.subtract(inner for inner, _, _ in self.open[at:])
                 del self.open[at:]
                 return
             if self.open[at][0] in stop:
@@ -142,8 +162,17 @@ def _content(parser: _Lines) -> str:
     has_region = any(region and text for text, _, region, _ in lines)
     limit = np.where([region for _, _, region, _ in lines], 0.0,
                      np.inf if has_region else THRESHOLD * smooth.std())
-    return "\n".join(line[0] for line, keep in zip(lines, smooth >= limit)
-                     if keep and line[0] and not line[3])
+    chosen = smooth >= limit
+    # Furniture parts the page into stretches; within one, all between two chosen lines stays.
+    furniture = np.array([line[3] for line in lines])
+    stretch = np.cumsum(furniture)
+    at = np.flatnonzero(chosen & ~furniture)
+    first, last = np.full(stretch[-1] + 1, len(lines)), np.full(stretch[-1] + 1, -1)
+    np.minimum.at(first, stretch[at], at)
+    np.maximum.at(last, stretch[at], at)
+    place = np.arange(len(lines))
+    inside = (first[stretch] <= place) & (place <= last[stretch]) & ~furniture & np.isfinite(limit)
+    return "\n".join(lines[i][0] for i in np.flatnonzero(inside) if lines[i][0])
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -155,6 +184,9 @@ def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
-    """(page_id, url, text, n_chars) for every page; a null or empty page has an empty text."""
+    """(page_id, url, text, n_chars) for every page; a null or empty page has an empty text.
+
+    Every row gives one row, also where ids are null or repeat. Other columns are ignored.
+    """
     return (pages.selectExpr("cast(page_id as long) page_id", "url", "html")
             .mapInArrow(_extract, "page_id long, url string, text string, n_chars long"))
