@@ -38,7 +38,7 @@ def fingerprints(texts: DataFrame, keys: list[str]) -> DataFrame:
     terms = (texts.select(*keys, words.alias("words")).select(*keys, hashes.alias("hashes"))
              .select(*keys, F.posexplode_outer("hashes").alias("at", "h1")))
     hashed = terms.select(*keys, F.floor(F.col("at") / MAX_VOTES).alias("part"), "h1",
-                          F.xxhash64("h1", F.lit(1)).alias("h2"))
+                          F.when(F.col("h1").isNotNull(), F.xxhash64("h1", F.lit(1))).alias("h2"))
     names = [f"{h}_{bit}" for h in ("h1", "h2") for bit in range(16)]
     lanes, pairs = F.lit(0x0001000100010001), F.lit(0x0000FFFF0000FFFF)
     parts = hashed.groupBy(*keys, "part").agg(F.count("h1").alias("terms"), *[
