@@ -17,6 +17,8 @@ of the text between them, which ``split`` returns for the same pattern.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -33,6 +35,8 @@ MIN_ASSIGNED_CHARS = 6
 MAX_DEVIATION = 3.3
 FALSE_FIND_SHARE = 0.05
 MASK = "[secret]"
+# Texts are masked from blocks of this many code points, as a cut from a whole text reads it from its start.
+BLOCK_CHARS = 4096
 
 # Encodings from narrow to wide: name, pattern, alphabet in value order, and by how much the
 # characters of ordinary text are less even than random ones (their chi-squared per character).
@@ -45,22 +49,41 @@ ENCODINGS = (
 )
 
 
+def _bind(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once, however often and deep ``use`` refers to it."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """For each element, all up to it combined; ``combine`` must be associative.
+
+    Each step combines spans twice as long as the one before, so n elements take n log n time.
+    A fold would copy its list at every element.
+    """
+    def double(totals: Column, width: Column) -> Column:
+        wider = F.transform(totals, lambda total, i: F.when(
+            i >= width, combine(F.get(totals, i - width), total)).otherwise(total))
+        return F.when(width < F.size(totals), wider).otherwise(totals)
+
+    return F.aggregate(F.array(*[F.lit(1 << step) for step in range(31)]), values, double)
+
+
 def _matches(text: Column, pattern: str, kind: str) -> Column:
     """Every match as struct(start, rank, kind, end, value), positions in code points."""
-    values = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    steps = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), values.alias("value"))
+    steps = F.arrays_zip(F.split(text, pattern, -1).alias("gap"),
+                         F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("value"))
     empty = F.array().cast("array<struct<start:int,rank:int,kind:string,end:int,value:string>>")
 
-    def add(state: Column, step: Column) -> Column:
-        start = state["at"] + F.length(step["gap"])
-        end = start + F.coalesce(F.length(step["value"]), F.lit(0))
-        found = F.struct(start.alias("start"), F.lit(KINDS.index(kind)).alias("rank"),
-                         F.lit(kind).alias("kind"), end.alias("end"), step["value"].alias("value"))
-        return F.struct(end.alias("at"), F.when(step["value"].isNull(), state["found"])
-                        .otherwise(F.array_append(state["found"], found)).alias("found"))
+    def place(step: Column, end: Column) -> Column:
+        return F.struct((end - F.length(step["value"])).alias("start"), F.lit(KINDS.index(kind)).alias("rank"),
+                        F.lit(kind).alias("kind"), end.alias("end"), step["value"].alias("value"))
+
+    def placed(steps: Column) -> Column:
+        lengths = F.transform(steps, lambda s: F.length(s["gap"]) + F.coalesce(F.length(s["value"]), F.lit(0)))
+        return F.zip_with(steps, _running(lengths, lambda before, own: before + own), place)
 
-    found = F.aggregate(steps, F.struct(F.lit(0).alias("at"), empty.alias("found")), add,
-                        lambda state: state["found"])
+    # The text after the last match is a gap without a value.
+    found = F.filter(_bind(steps, placed), lambda match: match["value"].isNotNull())
     return F.when(text.rlike(pattern), found).otherwise(empty)
 
 
@@ -139,15 +162,14 @@ def find_secrets(documents: DataFrame) -> DataFrame:
     # Step-up rule: the largest i with p(i) <= share * i / number of tests sets the limit.
     limit = F.array_max(F.transform("tests", lambda t, i: F.when(
         t["p"] <= FALSE_FIND_SHARE * (i + 1) / F.size("tests"), t["p"])))
-    chosen = tested.select("*", limit.alias("limit"))
     random = F.transform(
-        F.filter("tests", lambda t: t["even"] & (t["p"] <= F.col("limit"))),
+        _bind(limit, lambda limit: F.filter("tests", lambda t: t["even"] & (t["p"] <= limit))),
         lambda t: F.struct(t["start"].alias("start"), F.lit(KINDS.index("random")).alias("rank"),
                            F.lit("random").alias("kind"), t["end"].alias("end")))
     known = F.transform(F.concat("assign", "access", "hex"), lambda m: F.struct(
         m["start"].alias("start"), m["rank"].alias("rank"), m["kind"].alias("kind"),
         m["end"].alias("end")))
-    return settled(chosen.select("row", "text", F.array_sort(F.concat(known, random)).alias("spans")))
+    return settled(tested.select("row", "text", F.array_sort(F.concat(known, random)).alias("spans")))
 
 
 def _listed(spans: Column) -> Column:
@@ -171,19 +193,25 @@ def redact_secrets(documents: DataFrame) -> DataFrame:
 
     Where there is an ``n_chars`` column, it follows the new text. A null text stays null.
     """
-    text = F.col("text")
-
-    def cut(state: Column, span: Column) -> Column:
-        free = span["start"] >= state["at"]
-        gap = F.substring(text, state["at"] + 1, F.greatest(span["start"] - state["at"], F.lit(0)))
-        return F.struct(
-            F.greatest(state["at"], span["end"]).alias("at"),
-            F.when(free, F.concat(state["out"], gap, F.lit(MASK))).otherwise(state["out"]).alias("out"))
-
-    masked = F.aggregate("spans", F.struct(F.lit(0).alias("at"), F.lit("").alias("out")), cut,
-                         lambda state: F.concat(state["out"], F.substring(
-                             text, state["at"] + 1, F.length(text))))
-    new = F.when(F.size("spans") > 0, masked).otherwise(F.col("row.text"))
+    blocks = F.regexp_extract_all("text", F.lit(f"(?s).{{1,{BLOCK_CHARS}}}+"), F.lit(0))
+
+    def cut(blocks: Column, start: Column, end: Column) -> Column:
+        first, last = (F.floor(at / BLOCK_CHARS).cast("int") for at in (start, end))
+        near = F.array_join(F.slice(blocks, first + 1, last - first + 1), "")
+        return F.substring(near, start - first * BLOCK_CHARS + 1, end - start)
+
+    def masked(bound: Column) -> Column:
+        # Each span with the free text before it; one that starts inside an earlier span adds neither.
+        pieces = F.transform("spans", lambda span, i: _bind(
+            F.when(i > 0, F.get(bound["ends"], i - 1)).otherwise(0),
+            lambda before: F.when(span["start"] >= before, F.concat(
+                cut(bound["blocks"], before, span["start"]), F.lit(MASK))).otherwise("")))
+        rest = cut(bound["blocks"], F.element_at(bound["ends"], -1), F.length("text"))
+        return F.concat(F.array_join(pieces, ""), rest)
+
+    ends = _running(F.transform("spans", lambda span: span["end"]), F.greatest)
+    new = F.when(F.size("spans") > 0, _bind(F.struct(blocks.alias("blocks"), ends.alias("ends")), masked)
+                 ).otherwise(F.col("row.text"))
     changed = {"text": F.col("new"), "n_chars": F.length("new").cast("long")}
     return find_secrets(documents).select("row", new.alias("new")).select(
         *[(changed[c] if c in changed else F.col("row")[c]).alias(c) for c in documents.columns])
