@@ -227,13 +227,13 @@ def envelope_leaf() -> Column:
     return F.nullif(leaf, F.lit("")).cast("long")
 
 
-def _read_envelopes(envelopes: DataFrame) -> DataFrame:
-    """Envelopes as (area_id, object_key, category_id, day, objects), each body parsed once."""
+def _read_envelopes(envelopes: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Envelopes as (area_id, object_key, category_id, day, objects, then ``keep``), each body parsed once."""
     parsed = spread_objects(envelopes).select(
-        "area_id", "object_key", "body", _variant(F.col("body")).alias("v"))
-    return (parsed.select("area_id", "object_key", search_body(F.col("body"), F.col("v")).alias("read"))
+        "area_id", "object_key", "body", *keep, _variant(F.col("body")).alias("v"))
+    return (parsed.select("area_id", "object_key", *keep, search_body(F.col("body"), F.col("v")).alias("read"))
             .select("area_id", "object_key", envelope_leaf().alias("category_id"),
-                    "read.day", F.col("read.results").alias("objects")))
+                    "read.day", F.col("read.results").alias("objects"), *keep))
 
 
 def envelope_documents(envelopes: DataFrame) -> DataFrame:
@@ -245,8 +245,8 @@ def envelope_documents(envelopes: DataFrame) -> DataFrame:
         F.col("day").alias("date"), "area_id", "category_id", "object_key", "objects")
 
 
-def envelope_elements(envelopes: DataFrame) -> DataFrame:
-    """Result elements of envelopes as (date, area_id, search_category_id, element, text).
+def envelope_elements(envelopes: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Result elements of envelopes as (date, area_id, search_category_id, element, text, then ``keep``).
 
     The document date travels inside the generated rows, so a filter on it is applied after
     the parse instead of being pushed below it (which would parse every body again for each
@@ -254,10 +254,10 @@ def envelope_elements(envelopes: DataFrame) -> DataFrame:
     """
     items = F.transform("objects", lambda one: F.struct(F.col("day").alias("date"), one["element"].alias("element"),
                                                         one["text"].alias("text")))
-    return (_read_envelopes(envelopes)
-            .select("area_id", F.col("category_id").alias("search_category_id"), F.inline_outer(items))
+    return (_read_envelopes(envelopes, keep)
+            .select("area_id", F.col("category_id").alias("search_category_id"), *keep, F.inline_outer(items))
             .where(F.col("element").isNotNull())
-            .select("date", "area_id", "search_category_id", "element", "text"))
+            .select("date", "area_id", "search_category_id", "element", "text", *keep))
 
 
 def raw_listings(pages: DataFrame) -> DataFrame:

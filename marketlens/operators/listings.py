@@ -18,7 +18,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.functions.dates import calendar_date_prefix
-from marketlens.operators.ingest import ANY_LENGTH, SEARCH_KEY, envelope_elements, result, used_landings
+from marketlens.operators.ingest import (ANY_LENGTH, SEARCH_KEY, envelope_elements, result, result_json,
+                                         stamp_category, used_landings)
+from marketlens.operators.marts import exact_mean
 
 _NUMBER_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
 
@@ -39,6 +41,18 @@ def _number(v: Column, path: str) -> Column:
     return F.when(is_number, F.try_variant_get(v, path, "double"))
 
 
+def _envelope_results(envelopes: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    return envelope_elements(envelopes, keep).withColumn(
+        "category_id", F.try_variant_get("element", "$.category_id", "bigint"))
+
+
+def _page_results(pages: DataFrame) -> DataFrame:
+    return (used_landings(pages).where("search_ok")
+            .select(*SEARCH_KEY, F.inline("objects"))
+            .select("date", "area_id", F.col("category_id").alias("search_category_id"),
+                    "element", "text", "category_id"))
+
+
 def search_elements(pages: DataFrame, envelopes: DataFrame) -> DataFrame:
     """Every result element of every search document, as (date, area_id, search_category_id,
     category_id, element, text), the last two as ``ingest.result`` gives them.
@@ -46,13 +60,15 @@ def search_elements(pages: DataFrame, envelopes: DataFrame) -> DataFrame:
     Envelopes are taken as landed; page results come from good searches only,
     and their category_id is the searched leaf.
     """
-    from_envelopes = envelope_elements(envelopes).withColumn(
-        "category_id", F.try_variant_get("element", "$.category_id", "bigint"))
-    from_pages = (used_landings(pages).where("search_ok")
-                  .select(*SEARCH_KEY, F.inline("objects"))
-                  .select("date", "area_id", F.col("category_id").alias("search_category_id"),
-                          "element", "text", "category_id"))
-    return from_envelopes.unionByName(from_pages)
+    return _envelope_results(envelopes).unionByName(_page_results(pages))
+
+
+def stamped_results(pages: DataFrame, envelopes: DataFrame) -> DataFrame:
+    """Every result that ``search_elements`` gives, as (date, text): its whole JSON text, leaf stamped."""
+    from_pages = used_landings(pages).where("search_ok").select(
+        "date", F.explode(stamp_category(F.col("objects"), F.col("category_id"))).alias("text"))
+    return envelope_elements(envelopes).select(
+        "date", result_json(F.struct("element", "text")).alias("text")).unionByName(from_pages)
 
 
 def document_elements(documents: DataFrame) -> DataFrame:
@@ -170,3 +186,28 @@ def listing_quality_report(bronze: DataFrame) -> DataFrame:
             .select("date", "sightings", "listings",
                     (F.col("sightings") - F.col("listings")).alias("same_day_repeats"),
                     "null_city", "null_postal_code", "null_price", "bad_created_at"))
+
+
+def landed_that_day(landed_at: Column) -> Column:
+    """Whether something landed before the day after its ``date`` began, in UTC."""
+    return F.unix_micros(landed_at) < (F.unix_date("date").cast("long") + 1) * 86_400_000_000
+
+
+def figure_restatements(pages: DataFrame, envelopes: DataFrame) -> DataFrame:
+    """Sightings and mean price per day and leaf, as known at the end of that day and as known now.
+
+    A page that landed later is unknown at first, and may have replaced a good or a bad landing; so
+    searches are judged once for each view. Envelopes stand alone and are read once. Results
+    without a readable day are left out.
+    """
+    on_time = pages.where(landed_that_day(F.col("fetched_at")))
+    views = [normalize_listings(_page_results(landed)).select(
+        "date", "category_id", "price", F.lit(first).alias("first"), F.lit(not first).alias("final"))
+        for landed, first in ((on_time, True), (pages, False))]
+    alone = normalize_listings(_envelope_results(envelopes, ("landed_at",)), keep=("landed_at",)).select(
+        "date", "category_id", "price", landed_that_day(F.col("landed_at")).alias("first"), F.lit(True).alias("final"))
+    rows = alone.unionByName(views[0]).unionByName(views[1]).where("date is not null")
+    return rows.groupBy("date", "category_id").agg(
+        F.count_if("first").alias("first_sightings"), F.count_if("final").alias("final_sightings"),
+        exact_mean(F.when(F.col("first"), F.col("price"))).alias("first_price_mean"),
+        exact_mean(F.when(F.col("final"), F.col("price"))).alias("final_price_mean"))

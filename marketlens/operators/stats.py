@@ -24,18 +24,28 @@ def _matched(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
                      [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys]).drop(*[f"_{k}" for k in keys])
 
 
-def _medians(counts: DataFrame, group: list[str]) -> DataFrame:
-    """The median of each group of a table of distinct values ``v`` and their counts ``_c``."""
+def _in_ranges(counts: DataFrame, group: list[str]) -> DataFrame:
+    """A table of distinct values ``v`` and their counts ``_c``, each value with its ``_range`` in its group."""
     cuts = counts.groupBy(*group).agg(
         F.percentile_approx("v", [i / RANGES for i in range(1, RANGES)], 20 * RANGES).alias("_cuts"))
-    ranged = _matched(counts, cuts, group).withColumn(
+    return _matched(counts, cuts, group).withColumn(
         "_range", F.size(F.filter("_cuts", lambda cut: cut < F.col("v")))).drop("_cuts")
+
+
+def _range_totals(ranged: DataFrame, group: list[str]) -> DataFrame:
+    """Per range: the rows in it (``_in``), in the ranges before it (``_before``) and in the whole group (``_n``)."""
     in_order = Window.partitionBy(*group).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    return (ranged.groupBy(*group, "_range").agg(F.sum("_c").alias("_in"))
+            .withColumn("_before", F.coalesce(F.sum("_in").over(in_order), F.lit(0)))
+            .withColumn("_n", F.sum("_in").over(Window.partitionBy(*group))))
+
+
+def _medians(counts: DataFrame, group: list[str]) -> DataFrame:
+    """The median of each group of a table of distinct values ``v`` and their counts ``_c``."""
+    ranged = _in_ranges(counts, group)
     before, n = F.col("_before"), F.col("_n")
     lower, upper = F.floor((n + 1) / 2), F.floor(n / 2) + 1
-    middle = (ranged.groupBy(*group, "_range").agg(F.sum("_c").alias("_in"))
-              .withColumn("_before", F.coalesce(F.sum("_in").over(in_order), F.lit(0)))
-              .withColumn("_n", F.sum("_in").over(Window.partitionBy(*group)))
+    middle = (_range_totals(ranged, group)
               .where((before < upper) & (lower <= before + F.col("_in"))).drop("_in"))
     within = Window.partitionBy(*group, "_range").orderBy("v").rowsBetween(Window.unboundedPreceding,
                                                                          Window.currentRow)
@@ -48,6 +58,31 @@ def _medians(counts: DataFrame, group: list[str]) -> DataFrame:
     return ranked.groupBy(*group).agg(((at(lower) + at(upper)) / 2).alias("_median"))
 
 
+def _value_counts(df: DataFrame, group: list[str], column: str) -> DataFrame:
+    return materialize(df.where(F.col(column).isNotNull()).groupBy(*group, F.col(column).alias("v"))
+                       .agg(F.count("*").alias("_c")))
+
+
+def medians(df: DataFrame, group: list[str], column: str) -> DataFrame:
+    """Each group with the exact ``median`` of its non-null values; groups without any are left out."""
+    return _medians(_value_counts(df, group, column), group).withColumnRenamed("_median", "median")
+
+
+def value_ranks(df: DataFrame, group: list[str], column: str) -> DataFrame:
+    """Each distinct non-null value of a group, with how many rows of the group lie below it.
+
+    Columns: ``group``, ``column``, smaller, total (rows of the group) and median (of the group).
+    """
+    counts = _value_counts(df, group, column)
+    ranged = _in_ranges(counts, group)
+    below = Window.partitionBy(*group, "_range").orderBy("v").rowsBetween(Window.unboundedPreceding, -1)
+    ranked = _matched(ranged, _range_totals(ranged, group), [*group, "_range"]).select(
+        *group, F.col("v").alias(column),
+        (F.col("_before") + F.coalesce(F.sum("_c").over(below), F.lit(0))).alias("smaller"),
+        F.col("_n").alias("total"))
+    return _matched(ranked, _medians(counts, group).withColumnRenamed("_median", "median"), group)
+
+
 def value_summaries(df: DataFrame, keys: list[str], columns: list[str]) -> DataFrame:
     """Per group and for every column at once: row count, non-null count, exact sum and median.
 

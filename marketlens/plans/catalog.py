@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.operators import enrich, history, ingest, kpis, listings, marts, taxonomy
+from marketlens.operators import enrich, field_drift, history, ingest, kpis, listings, marts, price_levels, taxonomy
 from marketlens.operators.joins import materialize
 from marketlens.sources.landed import read_landed
 
@@ -146,6 +146,31 @@ def reposted_listings(spark: SparkSession, root: str) -> DataFrame:
     return history.reposted_listings(bronze(spark, root))
 
 
+def category_time_online(spark: SparkSession, root: str) -> DataFrame:
+    """Median number of days that listings stay online, per parent category."""
+    return history.category_time_online(bronze(spark, root), current_category_versions(spark, root))
+
+
+def listing_price_position(spark: SparkSession, root: str) -> DataFrame:
+    """The price of each listing now on offer against all others of its leaf category."""
+    return price_levels.listing_price_position(bronze(spark, root))
+
+
+def location_price_levels(spark: SparkSession, root: str) -> DataFrame:
+    """How dear each city is for the same mix of goods."""
+    return price_levels.location_price_levels(bronze(spark, root))
+
+
+def figure_restatements(spark: SparkSession, root: str) -> DataFrame:
+    """Each day's figures as known that evening, and as known now."""
+    return listings.figure_restatements(pages(spark, root), envelopes(spark, root))
+
+
+def result_field_drift(spark: SparkSession, root: str) -> DataFrame:
+    """The fields of search results per day, and which of them are new."""
+    return field_drift.result_field_drift(pages(spark, root), envelopes(spark, root))
+
+
 def silver_products(spark: SparkSession, root: str) -> DataFrame:
     """Sightings with leaf name, hierarchy and age, once per leaf version."""
     return silver(spark, root)

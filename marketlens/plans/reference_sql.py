@@ -324,6 +324,69 @@ SELECT {_PRODUCT_BASE}, avg(days_since_creation) AS avg_published_days
 FROM gold_products GROUP BY date
 """
 
+CATEGORY_TIME_ONLINE = """
+, stays AS (
+  SELECT product_id, max(date) AS last_date, min(greatest(date - created_day, 0)) AS lowest,
+         max(greatest(date - created_day, 0)) AS highest
+  FROM bronze_ages WHERE product_id IS NOT NULL GROUP BY product_id),
+placed AS (
+  SELECT s.*, last_date <= (SELECT max(last_date) FROM stays) - 3 AS gone,
+         coalesce(split_part(category_hierarchy, ' > ', 1), '<NA>') AS parent
+  FROM stays s
+  JOIN (SELECT product_id, date AS last_date, min(category_id) AS category_id FROM bronze_products GROUP BY ALL)
+       USING (product_id, last_date)
+  LEFT JOIN current_category_versions USING (category_id)
+  WHERE lowest IS NOT NULL),
+steps AS (
+  SELECT a.parent, a.age, 1 - count(*) FILTER (WHERE gone AND highest = age) / count(*) AS stay_on
+  FROM (SELECT DISTINCT parent, highest AS age FROM placed) a
+  JOIN placed p ON p.parent = a.parent AND lowest <= age AND highest >= age GROUP BY ALL),
+survival AS (
+  SELECT a.parent, a.age, product(b.stay_on) AS surviving
+  FROM steps a JOIN steps b ON a.parent = b.parent AND b.age <= a.age GROUP BY ALL)
+SELECT parent AS category_parent_display_name, count(*) AS listings, count(*) FILTER (WHERE gone) AS gone_listings,
+       (SELECT min(age) FROM survival s WHERE s.parent = p.parent AND surviving <= 0.5 + 1e-9) AS median_days_online
+FROM placed p GROUP BY parent
+"""
+
+LISTING_HISTORY = """
+, states AS (
+  SELECT product_id, date, min(category_id) AS category_id, min(user_id) AS user_id, min(title) AS title,
+         min(price) AS price
+  FROM bronze_products WHERE product_id IS NOT NULL GROUP BY ALL),
+changes AS (
+  SELECT *, ROW(category_id, user_id, title, price) IS DISTINCT FROM
+            lag(ROW(category_id, user_id, title, price)) OVER (PARTITION BY product_id ORDER BY date) AS changed
+  FROM states),
+runs AS (
+  SELECT *, count(*) FILTER (WHERE changed) OVER (PARTITION BY product_id ORDER BY date) AS run FROM changes)
+SELECT product_id, min(date) AS valid_from,
+       CAST(lead(min(date)) OVER (PARTITION BY product_id ORDER BY run) - 1 AS DATE) AS valid_to,
+       max(date) AS last_seen, category_id, user_id, title, price
+FROM runs GROUP BY product_id, run, category_id, user_id, title, price
+"""
+
+LISTING_PRICE_POSITION = """
+, listings AS (
+  SELECT product_id, category_id, max(date) AS last_date, arg_max(price, date) AS price
+  FROM (SELECT product_id, category_id, date, min(price) AS price FROM bronze_products
+        WHERE product_id IS NOT NULL AND category_id IS NOT NULL GROUP BY ALL)
+  GROUP BY ALL)
+SELECT product_id, category_id, price, leaf_listings, leaf_median, cheaper_listings
+FROM (SELECT *, count(*) OVER leaf AS leaf_listings, median(price) OVER leaf AS leaf_median,
+             rank() OVER (PARTITION BY category_id ORDER BY price) - 1 AS cheaper_listings
+      FROM listings WHERE price IS NOT NULL WINDOW leaf AS (PARTITION BY category_id))
+WHERE last_date = (SELECT max(last_date) FROM listings)
+"""
+
+LOCATION_PRICE_LEVELS = """
+SELECT coalesce(city, '<NA>') || ', ' || coalesce(country_code, '<NA>') AS city_display_name,
+       count(*) AS sightings, exp(avg(ln(price / usual))) AS price_level
+FROM (SELECT *, median(price) OVER (PARTITION BY category_id) AS usual
+      FROM bronze_products WHERE category_id IS NOT NULL AND price > 0)
+GROUP BY ALL
+"""
+
 PRODUCT_COVERAGE = """
 SELECT count(DISTINCT product_display_name) AS product_count, count(DISTINCT date) AS day_count
 FROM gold_products
@@ -401,6 +464,10 @@ QUERIES = {
     "listing_lifecycle": LISTING_LIFECYCLE,
     "category_turnover": CATEGORY_TURNOVER,
     "reposted_listings": REPOSTED_LISTINGS,
+    "category_time_online": CATEGORY_TIME_ONLINE,
+    "listing_history": LISTING_HISTORY,
+    "listing_price_position": LISTING_PRICE_POSITION,
+    "location_price_levels": LOCATION_PRICE_LEVELS,
     "daily_refresh": DAILY_REFRESH,
     "backfill_days": BACKFILL_DAYS,
     "incremental_refresh": SILVER_PRODUCTS,

@@ -64,6 +64,11 @@ SILVER_PRODUCTS = _schema(
     ("city", StringType()), ("postal_code", StringType()), ("date", DateType()),
     ("days_since_creation", LongType()))
 
+LISTING_VERSIONS = _schema(
+    ("product_id", StringType()), ("valid_from", DateType()), ("valid_to", DateType()), ("last_seen", DateType()),
+    ("category_id", LongType()), ("user_id", StringType()), ("title", StringType()), ("price", DoubleType()),
+    ("days", ArrayType(DateType())))
+
 MEASURES = _schema(("price_mean", DoubleType()), ("price_max", DoubleType()),
                    ("price_min", DoubleType()), ("product_id", LongType()),
                    ("days_since_creation", DoubleType()))
