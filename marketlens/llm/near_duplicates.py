@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 
 from marketlens.llm.components import connected_components
 from marketlens.llm.words import distinct_sorted, in_slices, mix, shingle_hashes, word_hashes
-from marketlens.operators.joins import bounded_broadcast, materialize
+from marketlens.operators.joins import bounded_broadcast, materialize, materialize_compact
 
 SHINGLE_WORDS = 5
 MIN_SIMILARITY_PCT = 85
@@ -132,7 +132,7 @@ def _linked_batches(batches: Iterator[pa.RecordBatch],
 
 def _confirm(documents: DataFrame, pairs: DataFrame, min_similarity_pct: int) -> DataFrame:
     """The pairs (a, b) whose full shingle sets are similar enough."""
-    pairs = materialize(pairs)
+    pairs = materialize_compact(pairs)
     ids = pairs.select(F.col("a").alias("doc_id")).distinct().union(pairs.select("b").distinct()).distinct()
     wanted = documents.join(bounded_broadcast(ids), "doc_id", "left_semi")
     sets = materialize(wanted.mapInArrow(_set_batches, "doc_id long, shingles binary"))
@@ -140,7 +140,7 @@ def _confirm(documents: DataFrame, pairs: DataFrame, min_similarity_pct: int) ->
     right = sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("set_b"))
     both = pairs.join(left, "a").join(right, "b").select("a", "b", "set_a", "set_b")
     linked = partial(_linked_batches, min_similarity_pct=min_similarity_pct)
-    return materialize(both.mapInArrow(linked, "a long, b long"))
+    return materialize_compact(both.mapInArrow(linked, "a long, b long"))
 
 
 def _pivot() -> Column:
@@ -203,13 +203,13 @@ def _rare_pairs(documents: DataFrame, members: DataFrame, min_similarity_pct: in
     """Pairs (a, b) of members whose buckets hold several components, that share a rare shingle."""
     split = (members.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"))
              .where("low < high").select("band"))
-    apart = materialize(members.join(split, "band", "left_semi").select("doc_id", "component").distinct())
+    apart = materialize_compact(members.join(split, "band", "left_semi").select("doc_id", "component").distinct())
     texts = documents.join(bounded_broadcast(apart), "doc_id").select("doc_id", "text", "component")
     frequency = np.zeros(FREQUENCY_CELLS, np.int64)
     for cell, n in (texts.mapInArrow(_frequency_batches, "cell long, n long")
                     .groupBy("cell").agg(F.sum("n")).toLocalIterator()):
         frequency[cell] = n
-    rare = materialize(texts.mapInArrow(
+    rare = materialize_compact(texts.mapInArrow(
         partial(_rare_batches, frequency=frequency, min_similarity_pct=min_similarity_pct),
         "doc_id long, component long, size long, shingle long, common long, partner long"))
     # Texts meet only where their sizes allow a link, so a frequent shingle brings few together.
@@ -252,22 +252,22 @@ def near_duplicates(documents: DataFrame, min_similarity_pct: int = MIN_SIMILARI
     members = (sketches.join(classes.select(F.col("class_id").alias("doc_id")), "doc_id", "left_semi")
                .select("doc_id", F.col("n_shingles").alias("size"), F.explode("bands").alias("band")))
     crowded = members.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
-    shared = materialize(members.join(crowded, "band"))
+    shared = materialize_compact(members.join(crowded, "band"))
     met = shared.groupBy("doc_id").agg(F.sum("n").alias("met"))
-    shared = materialize(shared.drop("n").join(met, "doc_id"))
+    shared = materialize_compact(shared.drop("n").join(met, "doc_id"))
 
     links = _confirm(documents, _star_pairs(shared.withColumn("component", F.col("doc_id")),
                                          min_similarity_pct), min_similarity_pct)
     found = connected_components(links)
     tried = links.limit(0)
     while True:
-        labelled = materialize(
+        labelled = materialize_compact(
             shared.join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left")
             .withColumn("component", F.coalesce("component", "doc_id")))
         centers = labelled.groupBy("band").agg(_pivot()["component"].alias("center"))
         outside = labelled.join(centers, "band").where("component <> center")
-        pairs = materialize(_star_pairs(labelled, min_similarity_pct, outside)
-                            .join(tried, ["a", "b"], "left_anti"))
+        pairs = materialize_compact(_star_pairs(labelled, min_similarity_pct, outside)
+                                    .join(tried, ["a", "b"], "left_anti"))
         more = _confirm(documents, pairs, min_similarity_pct)
         if more.isEmpty():
             break
