@@ -6,6 +6,7 @@ from collections import Counter
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from marketlens import schemas
 from marketlens.operators import marts
@@ -71,3 +72,20 @@ def test_the_busiest_seller_goes_by_default(spark, bronze):
             for d in {r.date for r in rows}}
     got = erasure.seller_erasure(spark, root).collect()
     assert {r.date: (r.erased_sightings, r.kept_sightings) for r in got} == want
+
+
+def test_a_seller_named_by_escapes_or_a_number_is_found(spark):
+    # Made up for the test: one id written in several ways, and ids of others.
+    texts = ['{"user":{"id":"ab1"}}', '{"content":{"user":{"id":"\\u0061b1"}}}', '{"title":"ab1","user":{"id":"x"}}',
+             '{"user":{"id":17}}', '{"user":{"id":1e2}}', '{"user":{}}', None]
+    rows = spark.createDataFrame([(t,) for t in texts], "text string")
+    for seller, places in {"ab1": [0, 1], "17": [3], "100.0": [4], "x": [2]}.items():
+        found = [r[0] for r in rows.select(erasure._sold_by(F.col("text"), seller)).collect()]
+        assert found == [i in places for i in range(len(texts))]
+
+
+def test_problem_checks_share_one_look_for_the_body(spark):
+    root = scale_dir("sf0.001")
+    plan = catalog.listing_quarantine(spark, root)._jdf.queryExecution().optimizedPlan().toString()
+    # Twice for each source of listings: whether the key is there, and its value.
+    assert plan.count("$.content") <= 4
