@@ -126,7 +126,9 @@ def _process_batch(spark: SparkSession, lake: _Lake, batch: DataFrame, batch_id:
     all_envs = _stored(spark, lake.landed_envelopes, schemas.LANDED_ENVELOPES_BY_DAY, touched)
     elements = listings.search_elements(all_pages, all_envs).withColumn(
         "bucket", _search_bucket(F.col("search_category_id")))
-    replace_partitions(listings.normalize_listings(elements, keep=("bucket",)), lake.bronze, touched, _PARTS)
+    # Else every task writes a file to each bucket that it has a search of, and silver reads and writes as many.
+    bronze = listings.normalize_listings(elements, keep=("bucket",)).hint("rebalance", *_PARTS)
+    replace_partitions(bronze, lake.bronze, touched, _PARTS)
     _refresh_parts(spark, lake, touched, dim, run_day, window_days)
 
 

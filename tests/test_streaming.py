@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import json
+
 from pyspark.sql import functions as F
 
+from marketlens import schemas
 from marketlens.plans import catalog
 from marketlens.sources.landed import read_landed
 from marketlens.streaming.refresh import read_incremental_gold, run_incremental_refresh
@@ -53,10 +57,6 @@ def test_incremental_refresh_equals_batch(spark, tmp_path):
 
 
 def test_envelopes_without_a_readable_date_stream_like_batch(spark, tmp_path):
-    import datetime as dt
-    import json
-
-    from marketlens import schemas
     from tests.worked_example import write_lake
     root = str(tmp_path / "landed")
     write_lake(spark, root)
@@ -100,3 +100,19 @@ def test_a_late_page_rewrites_its_bucket_only(spark, tmp_path):
     _, got = spark_rows(silver)
     _, want = spark_rows(catalog.silver_products(spark, root).where("date = '2024-03-20'"))
     assert got and not diff_rows(got, want)
+
+
+def test_a_bucket_is_stored_in_one_file_however_many_tasks_read_it(spark, tmp_path):
+    day, landed = dt.date(2024, 8, 1), dt.datetime(2024, 8, 1, 5)
+    # Made-up listings of one search, landed as a page and as an envelope.
+    body = json.dumps({"date": str(day), "search_objects": [{"id": "a", "price": 3}, {"id": "b", "price": None}]})
+    pages, envs, lake = (str(tmp_path / name) for name in ("pages", "envelopes", "lake"))
+    page = {"page_id": 1, "date": day, "area_id": 1, "category_id": 100, "start": 0, "status": 200,
+            "fetched_at": landed, "body": body}
+    spark.createDataFrame([page], schemas.LISTING_PAGES).write.parquet(pages)
+    spark.createDataFrame([("raw/area-1/100.json", 1, landed, body)], schemas.LISTING_ENVELOPES).write.parquet(envs)
+    silver = run_incremental_refresh(spark, pages, envs, spark.createDataFrame([], schemas.CATEGORY_SNAPSHOTS),
+                                     lake, str(tmp_path / "checkpoint"))
+    assert sorted(row.product_id for row in silver.collect()) == ["a", "a", "b", "b"]
+    for layer in ("bronze", "silver"):
+        assert len([*(tmp_path / "lake" / layer / "products").rglob("*.parquet")]) == 1
