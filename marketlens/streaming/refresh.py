incremental_refresh: read each batch of landings twice, not four times

Symptom: Every batch was read again, and its envelope bodies parsed again, only to list the days and buckets that it touches.
Evidence: A batch is recomputed for every action on it. It had four reads: one for each landed table, and two for that list.
Fix: The days and buckets are noted while the landed tables are written.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2262 -> 1587 s, shuffle 4.53 -> 6.66 GB, spill 0.00 -> 0.00 GB, read 14.01 -> 9.85 GB, longest task 16 -> 11 s, peak JVM execution memory of a task 504 -> 538 MB; at 6 GB of input CPU 9940 -> 6289 s, shuffle 26.96 -> 40.97 GB, spill 4.75 -> 4.75 GB, read 83.38 -> 59.20 GB, longest task 27 -> 27 s, peak JVM execution memory of a task 1816 -> 1816 MB; with hot keys, at 1 GB of input CPU 2382 -> 1651 s, shuffle 4.51 -> 7.02 GB, spill 0.00 -> 0.00 GB, read 13.99 -> 10.04 GB, longest task 18 -> 12 s, peak JVM execution memory of a task 504 -> 538 MB.

@@ -23,6 +23,7 @@ the last committed batch, with no lost or doubled rows.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,7 +35,7 @@ from marketlens.operators.ingest import envelope_day, envelope_leaf
 from marketlens.operators.joins import bounded_broadcast, materialize
 from marketlens.session import keep_repeated_keys
 from marketlens.sources.lake import (day_folder, existing_paths, partition_folder, read_days, read_folders,
-                                     read_layer, replace_days, replace_partitions, write_day_partitions,
+                                     read_layer, replace_days, replace_partitions, write_present_partitions,
                                      write_table_overwrite)
 
 # Buckets of a day. A stored lake keeps the number that it was built with.
@@ -58,10 +59,9 @@ class _Lake:
         self.gold_by_day = f"{self.root}/gold/categories_by_day"
 
 
-def _sorted_parts(rows: DataFrame) -> list[tuple[dt.date | None, int]]:
-    """The (day, bucket) pairs that ``rows`` holds; a null day comes last."""
-    return sorted((tuple(r) for r in rows.select(*_PARTS).distinct().collect()),
-                  key=lambda part: (part[0] is None, part[0] or dt.date.min, part[1]))
+def _sorted_parts(parts: Iterable[tuple]) -> list[tuple[dt.date | None, int]]:
+    """Distinct (day, bucket) pairs in order; a null day comes last."""
+    return sorted(set(parts), key=lambda part: (part[0] is None, part[0] or dt.date.min, part[1]))
 
 
 def _stored(spark: SparkSession, path: str, schema: StructType, parts: list[tuple]) -> DataFrame:
@@ -105,7 +105,8 @@ def _parts_of_changed_leaves(spark: SparkSession, lake: _Lake,
     new = dim.select(*names)
     changed = materialize(new.exceptAll(old).union(old.exceptAll(new)).select("category_id").distinct())
     bronze = read_layer(spark, lake.bronze, StructType([*schemas.BRONZE_PRODUCTS.fields, _BUCKET]), missing_ok=True)
-    return _sorted_parts(bronze.join(bounded_broadcast(changed), "category_id", "left_semi"))
+    affected = bronze.join(bounded_broadcast(changed), "category_id", "left_semi").select(*_PARTS).distinct()
+    return _sorted_parts(tuple(row) for row in affected.collect())
 
 
 def _process_batch(spark: SparkSession, lake: _Lake, batch: DataFrame, batch_id: int,
@@ -116,10 +117,10 @@ def _process_batch(spark: SparkSession, lake: _Lake, batch: DataFrame, batch_id:
         *schemas.columns(schemas.LISTING_ENVELOPES), envelope_day(F.col("body")).alias("date"),
         _search_bucket(envelope_leaf()))
     keyed = F.lit(batch_id).alias("batch_id")
-    write_day_partitions(pages.select("*", keyed), lake.landed_pages, (*_PARTS, "batch_id"))
-    write_day_partitions(envs.select("*", keyed), lake.landed_envelopes, (*_PARTS, "batch_id"))
-
-    touched = _sorted_parts(pages.select(*_PARTS).union(envs.select(*_PARTS)))
+    # The batch is read anew for each action, so the buckets that it touches are noted while it is stored.
+    written = [write_present_partitions(rows.select("*", keyed), path, (*_PARTS, "batch_id"))
+               for rows, path in ((pages, lake.landed_pages), (envs, lake.landed_envelopes))]
+    touched = _sorted_parts((day, bucket) for day, bucket, _ in set().union(*written))
     if not touched:
         return
     all_pages = _stored(spark, lake.landed_pages, schemas.LISTING_PAGES, touched)

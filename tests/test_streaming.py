@@ -6,10 +6,12 @@ import datetime as dt
 import json
 
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from marketlens import schemas
 from marketlens.plans import catalog
 from marketlens.sources.landed import read_landed
+from marketlens.streaming import refresh
 from marketlens.streaming.refresh import read_incremental_gold, run_incremental_refresh
 from tests.support import diff_rows, scale_dir, spark_rows
 
@@ -116,3 +118,26 @@ def test_a_bucket_is_stored_in_one_file_however_many_tasks_read_it(spark, tmp_pa
     assert sorted(row.product_id for row in silver.collect()) == ["a", "a", "b", "b"]
     for layer in ("bronze", "silver"):
         assert len([*(tmp_path / "lake" / layer / "products").rglob("*.parquet")]) == 1
+
+
+def test_a_batch_is_read_once_for_each_table_that_keeps_it(spark, tmp_path):
+    landed = dt.datetime(2024, 8, 1, 5)
+    # A made-up page and a made-up envelope of different days, as one batch that counts how often it is read.
+    rows = [{"_kind": "page", "page_id": 1, "date": dt.date(2024, 8, 1), "area_id": 1, "category_id": 100, "start": 0,
+             "status": 200, "fetched_at": landed, "body": '{"search_objects": [{"id": "a"}]}'},
+            {"_kind": "envelope", "object_key": "raw/area-1/100.json", "area_id": 1, "landed_at": landed,
+             "body": '{"date": "2024-07-31", "search_objects": [{"id": "b"}]}'}]
+    fields = {f.name: f for f in [*schemas.LISTING_PAGES, *schemas.LISTING_ENVELOPES]}
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(row):
+        reads.add(1)
+        return tuple(row.get(name) for name in ["_kind", *fields])
+
+    batch = spark.createDataFrame(spark.sparkContext.parallelize(rows, 1).map(counted),
+                                  StructType([StructField("_kind", StringType()), *fields.values()]))
+    lake = refresh._Lake(str(tmp_path / "lake"))
+    refresh._process_batch(spark, lake, batch, 0, spark.createDataFrame([], schemas.BRONZE_CATEGORIES), None, 30)
+    assert reads.value == 2 * len(rows)
+    silver = refresh.read_incremental_silver(spark, lake.root).select("date", "product_id").collect()
+    assert sorted(map(tuple, silver)) == [(dt.date(2024, 7, 31), "b"), (dt.date(2024, 8, 1), "a")]
